@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinmart.plans import reports
+from clinmart.plans import analytics, bronze, reports, silver
 from clinmart.plans.layers import Layers
+from clinmart.sources.feeds import PATIENT_FEEDS
 
 # Run time stamped on ingested rows when a job is run ad hoc rather than by a
 # scheduler: the daily 00:30 UTC slot after the last batch year.
@@ -130,3 +131,76 @@ def hospital_performance_distinct(spark: SparkSession, root: str) -> DataFrame:
     lay = layers(spark, root)
     return reports.hospital_performance_distinct(lay.fact, lay.silver_diagnosis)
 
+
+
+# Analytics ----------------------------------------------------------------
+
+
+def dim_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.dim_diagnosis(layers(spark, root).silver_diagnosis)
+
+
+def diagnosis_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.diagnosis_metrics(layers(spark, root).silver_diagnosis)
+
+
+def diagnosis_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.diagnosis_monthly_trend(layers(spark, root).silver_diagnosis)
+
+
+def hospital_metrics(spark: SparkSession, root: str) -> DataFrame:
+    lay = layers(spark, root)
+    return analytics.hospital_metrics(lay.silver_diagnosis, lay.fact)
+
+
+def scaled_risk_score(spark: SparkSession, root: str) -> DataFrame:
+    lay = layers(spark, root)
+    return analytics.scaled_risk_score(lay.dim_patient, lay.fact)
+
+
+def high_risk_patients(spark: SparkSession, root: str) -> DataFrame:
+    lay = layers(spark, root)
+    return analytics.high_risk_patients(analytics.scaled_risk_score(lay.dim_patient, lay.fact), lay.dim_patient)
+
+
+def population_health_by_age_gender(spark: SparkSession, root: str) -> DataFrame:
+    lay = layers(spark, root)
+    return analytics.population_health_by_age_gender(lay.dim_patient, lay.silver_demographics)
+
+
+def doctor_caseload(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.doctor_caseload(layers(spark, root).silver_diagnosis)
+
+
+def lab_test_cost_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.lab_test_cost_summary(layers(spark, root).silver_lab)
+
+
+def readmission_rate_by_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    lay = layers(spark, root)
+    return analytics.readmission_rate_by_diagnosis(lay.silver_diagnosis, lay.feed("patient_outcomes"))
+
+
+def patient_encounter_timeline(spark: SparkSession, root: str) -> DataFrame:
+    lay = layers(spark, root)
+    return analytics.patient_encounter_timeline(lay.silver_vitals, lay.silver_lab, lay.silver_diagnosis)
+
+
+def hospital_operations_summary(spark: SparkSession, root: str) -> DataFrame:
+    lay = layers(spark, root)
+    # Clean the feed itself (not bronze) so each report keeps its arrival time.
+    landed = bronze.drop_failing(lay.feed("hospital_info"), [bronze.BRONZE_RULES["hospital_info"]])
+    return analytics.hospital_operations_summary(silver.silver_hospital(landed))
+
+
+def conflicting_demographics(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.conflicting_demographics(layers(spark, root).silver_demographics)
+
+
+def run_log_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.run_log_summary(layers(spark, root).feed("run_log"))
+
+
+def late_rows_by_feed(spark: SparkSession, root: str) -> DataFrame:
+    lay = layers(spark, root)
+    return analytics.late_rows_by_feed({name: lay.feed(name) for name in PATIENT_FEEDS})
