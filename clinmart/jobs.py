@@ -8,11 +8,13 @@ cluster's shared folder (see :func:`clinmart.session.new_work_dir`).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clinmart.plans import analytics, bronze, reports, silver
+from clinmart.plans import analytics, bronze, checks, reports, silver, validated
 from clinmart.plans.layers import Layers
-from clinmart.sources.feeds import PATIENT_FEEDS
+from clinmart.sources.feeds import FEEDS, PATIENT_FEEDS, run_time
 
 # Run time stamped on ingested rows when a job is run ad hoc rather than by a
 # scheduler: the daily 00:30 UTC slot after the last batch year.
@@ -204,3 +206,68 @@ def run_log_summary(spark: SparkSession, root: str) -> DataFrame:
 def late_rows_by_feed(spark: SparkSession, root: str) -> DataFrame:
     lay = layers(spark, root)
     return analytics.late_rows_by_feed({name: lay.feed(name) for name in PATIENT_FEEDS})
+
+
+# Data quality -------------------------------------------------------------
+
+
+def _feeds(spark: SparkSession, root: str, names=FEEDS) -> dict[str, DataFrame]:
+    lay = layers(spark, root)
+    return {name: lay.feed(name) for name in names}
+
+
+def rule_report(spark: SparkSession, root: str) -> DataFrame:
+    return checks.rule_report(_feeds(spark, root))
+
+
+def bronze_error_logs(spark: SparkSession, root: str) -> DataFrame:
+    logs = checks.bronze_error_logs(_feeds(spark, root), run_time(ADHOC_RUN_TIME))
+    return reduce(DataFrame.unionByName, logs.values())
+
+
+def null_out_of_range_vitals(spark: SparkSession, root: str) -> DataFrame:
+    return checks.null_out_of_range_vitals(layers(spark, root).feed("patient_vitals"))
+
+
+def null_rate_gate(spark: SparkSession, root: str) -> DataFrame:
+    return checks.vitals_null_rate_report(layers(spark, root).feed("patient_vitals"))
+
+
+def duplicate_rate_gate(spark: SparkSession, root: str) -> DataFrame:
+    return checks.duplicate_rate_gate(_feeds(spark, root, PATIENT_FEEDS))
+
+
+def batch_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return checks.batch_quality_scorecard(layers(spark, root).feed("patient_vitals"))
+
+
+def conform_schema(spark: SparkSession, root: str) -> DataFrame:
+    _, report = checks.conform_lab(layers(spark, root).feed("lab_results"))
+    return report
+
+
+def dedup_ignoring_lineage(spark: SparkSession, root: str) -> DataFrame:
+    return checks.dedup_ignoring_lineage(layers(spark, root).bronze_vitals)
+
+
+# Validated silver ---------------------------------------------------------
+
+
+def validated_hospital(spark: SparkSession, root: str) -> DataFrame:
+    return validated.validated_hospital(layers(spark, root).bronze_hospital)
+
+
+def validated_demographics(spark: SparkSession, root: str) -> DataFrame:
+    return validated.validated_demographics(layers(spark, root).bronze_demographics)
+
+
+def validated_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    return validated.validated_diagnosis(layers(spark, root).bronze_diagnosis)
+
+
+def validated_lab(spark: SparkSession, root: str) -> DataFrame:
+    return validated.validated_lab(layers(spark, root).bronze_lab)
+
+
+def validated_vitals(spark: SparkSession, root: str) -> DataFrame:
+    return validated.validated_vitals(layers(spark, root).bronze_vitals)
