@@ -8,12 +8,14 @@ cluster's shared folder (see :func:`clinmart.session.new_work_dir`).
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinmart.plans import analytics, bronze, checks, reports, silver, validated
+from clinmart.plans import analytics, bronze, checks, history, incremental, refresh, reports, silver, validated
 from clinmart.plans.layers import Layers
+from clinmart.session import new_work_dir
 from clinmart.sources.feeds import FEEDS, PATIENT_FEEDS, run_time
 
 # Run time stamped on ingested rows when a job is run ad hoc rather than by a
@@ -271,3 +273,64 @@ def validated_lab(spark: SparkSession, root: str) -> DataFrame:
 
 def validated_vitals(spark: SparkSession, root: str) -> DataFrame:
     return validated.validated_vitals(layers(spark, root).bronze_vitals)
+
+
+# History ------------------------------------------------------------------
+
+# Batch days used by the as-of and change reports when none are given.
+DEFAULT_AS_OF = "2024-06-30"
+DEFAULT_CHANGES_FROM = "2024-06-30"
+DEFAULT_CHANGES_TO = "2024-12-31"
+
+
+def archive_batch(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Archive every vitals batch under ``folder`` (a fresh shared folder by default) and read it back."""
+    folder = folder or new_work_dir(spark, "vitals_archive")
+    batches = history.with_batch_lineage(layers(spark, root).feed("patient_vitals"), "patient_vitals")
+    history.write_archive(batches, folder)
+    return history.read_archive(spark, folder, batches.columns)
+
+
+def upsert_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """The patient table after merging every delivered demographics batch."""
+    return history.patient_table_as_of(history.patient_records(layers(spark, root).feed("patient_demographics")))
+
+
+def state_as_of(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    records = history.patient_records(layers(spark, root).feed("patient_demographics"))
+    return history.patient_table_as_of(records, as_of)
+
+
+def audit_changes(
+    spark: SparkSession, root: str, before: str = DEFAULT_CHANGES_FROM, after: str = DEFAULT_CHANGES_TO
+) -> DataFrame:
+    records = history.patient_records(layers(spark, root).feed("patient_demographics"))
+    return history.patient_changes(records, before, after)
+
+
+def incremental_silver_merge(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Load the vitals files landed under ``root`` that ``folder`` has not processed yet."""
+    merge = incremental.VitalsIncrementalMerge(spark, folder or new_work_dir(spark, "vitals_incremental"))
+    merge.process(layers(spark, root).feed("patient_vitals"))
+    return merge.stored()
+
+
+# Refresh ------------------------------------------------------------------
+
+
+def _adhoc_at() -> dt.datetime:
+    return dt.datetime.fromisoformat(ADHOC_RUN_TIME)
+
+
+def full_refresh(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Build all 22 tables into ``folder`` (a fresh shared folder by default); row count per table."""
+    store = refresh.TableStore(spark, folder or new_work_dir(spark, "refresh"))
+    return refresh.run_refresh(spark, root, store, _adhoc_at())
+
+
+def audit_tables(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Refresh into ``folder`` unless it already holds a published run, then run the seven checks."""
+    store = refresh.TableStore(spark, folder or new_work_dir(spark, "refresh"))
+    if folder is None:
+        refresh.run_refresh(spark, root, store, _adhoc_at())
+    return refresh.audit_tables(store)
