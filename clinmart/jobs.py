@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clinmart.plans import analytics, bronze, checks, history, incremental, refresh, reports, silver, validated
 from clinmart.plans.layers import Layers
 from clinmart.session import new_work_dir
+from clinmart.sources import csv_landing
 from clinmart.sources.feeds import FEEDS, PATIENT_FEEDS, run_time
 
 # Run time stamped on ingested rows when a job is run ad hoc rather than by a
@@ -334,3 +335,14 @@ def audit_tables(spark: SparkSession, root: str, folder: str | None = None) -> D
     if folder is None:
         refresh.run_refresh(spark, root, store, _adhoc_at())
     return refresh.audit_tables(store)
+
+
+# Landing ------------------------------------------------------------------
+
+
+def land_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Uploaded demographics CSV lines parsed into one text row per well-formed data line."""
+    landed, _ = csv_landing.land_csv_lines(
+        layers(spark, root).feed("landing_csv"), csv_landing.DEMOGRAPHICS_COLUMNS, "/patient_demographics/"
+    )
+    return landed
