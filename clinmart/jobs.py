@@ -18,6 +18,7 @@ from clinmart.plans.layers import Layers
 from clinmart.session import new_work_dir
 from clinmart.sources import csv_landing
 from clinmart.sources.feeds import FEEDS, PATIENT_FEEDS, run_time
+from clinmart.streaming import vitals as streaming
 
 # Run time stamped on ingested rows when a job is run ad hoc rather than by a
 # scheduler: the daily 00:30 UTC slot after the last batch year.
@@ -346,3 +347,54 @@ def land_csv(spark: SparkSession, root: str) -> DataFrame:
         layers(spark, root).feed("landing_csv"), csv_landing.DEMOGRAPHICS_COLUMNS, "/patient_demographics/"
     )
     return landed
+
+
+# Streaming ----------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    work = new_work_dir(spark, purpose)
+    return f"{work}/out", f"{work}/checkpoint"
+
+
+def stream_vitals_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Stream landed vitals files into bronze exactly once; returns the bronze rows written."""
+    sink, checkpoint = _stream_dirs(spark, "stream_vitals_bronze")
+    stream = streaming.read_stream(spark, root, "patient_vitals.parquet")
+    streaming.stream_to_parquet(streaming.bronze_vitals_stream(stream), sink, checkpoint)
+    return spark.read.parquet(sink)
+
+
+def stream_vital_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One alert per streamed reading and breached clinical range."""
+    sink, checkpoint = _stream_dirs(spark, "stream_vital_alerts")
+    stream = streaming.clean_vitals_stream(streaming.read_stream(spark, root, "patient_vitals.parquet"))
+    streaming.stream_to_parquet(streaming.vital_alerts(stream), sink, checkpoint)
+    return spark.read.parquet(sink)
+
+
+def stream_late_vitals(spark: SparkSession, root: str) -> DataFrame:
+    """Streamed readings that arrived more than two days after their record day."""
+    sink, checkpoint = _stream_dirs(spark, "stream_late_vitals")
+    stream = streaming.read_stream(spark, root, "patient_vitals.parquet")
+    streaming.stream_to_parquet(streaming.late_vitals(stream), sink, checkpoint)
+    return spark.read.parquet(sink)
+
+
+def stream_daily_vitals_by_hospital(spark: SparkSession, root: str) -> DataFrame:
+    """Per-day, per-hospital vitals aggregates maintained as files stream in."""
+    sink, checkpoint = _stream_dirs(spark, "stream_daily_vitals")
+    stream = streaming.clean_vitals_stream(streaming.read_stream(spark, root, "patient_vitals.parquet"))
+    log = streaming.BatchLog(spark, sink)
+    streaming.stream_daily_partials(stream, log, checkpoint)
+    return streaming.daily_by_hospital(streaming.latest_partials(log))
+
+
+def stream_demographics_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Patient table merged from streamed demographics batches, newest record per patient."""
+    sink, checkpoint = _stream_dirs(spark, "stream_demographics_upsert")
+    log = streaming.BatchLog(spark, sink)
+    streaming.stream_patient_records(
+        streaming.read_stream(spark, root, "patient_demographics.parquet"), log, checkpoint
+    )
+    return history.patient_table_as_of(log.read())
