@@ -13,7 +13,20 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinmart.plans import analytics, bronze, checks, history, incremental, refresh, reports, silver, validated
+from clinmart.functions import parse_utc_timestamp
+from clinmart.plans import (
+    advanced,
+    analytics,
+    bronze,
+    checks,
+    history,
+    incremental,
+    model,
+    refresh,
+    reports,
+    silver,
+    validated,
+)
 from clinmart.plans.layers import Layers
 from clinmart.session import new_work_dir
 from clinmart.sources import csv_landing
@@ -398,3 +411,45 @@ def stream_demographics_upsert(spark: SparkSession, root: str) -> DataFrame:
         streaming.read_stream(spark, root, "patient_demographics.parquet"), log, checkpoint
     )
     return history.patient_table_as_of(log.read())
+
+
+# Approximate, graph, model and lookup jobs --------------------------------
+
+
+def approx_distinct_patients_by_hospital(spark: SparkSession, root: str) -> DataFrame:
+    return advanced.approx_distinct_patients_by_hospital(layers(spark, root).silver_diagnosis)
+
+
+def approx_vitals_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return advanced.approx_vitals_percentiles(layers(spark, root).silver_vitals)
+
+
+def approx_daily_unique_patients(spark: SparkSession, root: str) -> DataFrame:
+    return advanced.approx_daily_unique_patients(layers(spark, root).silver_vitals)
+
+
+def doctor_hospital_components(spark: SparkSession, root: str) -> DataFrame:
+    return advanced.doctor_hospital_components(layers(spark, root).dim_doctor)
+
+
+def readmission_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    lay = layers(spark, root)
+    return model.readmission_risk_model(
+        lay.fact, lay.dim_patient, lay.feed("patient_outcomes"), lay.silver_diagnosis, lay.silver_demographics
+    )
+
+
+def hospital_key_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned hospital names of the diagnosis, lab and vitals feeds resolved to facility ids."""
+    lay = layers(spark, root)
+    names = (
+        lay.silver_diagnosis.select("hospital_name")
+        .unionByName(lay.silver_lab.select("hospital_name"))
+        .unionByName(lay.silver_vitals.select("hospital_name"))
+    )
+    facilities = lay.silver_hospital.withColumn("_reported", parse_utc_timestamp("record_date"))
+    return advanced.hospital_key_lookup(names, facilities)
+
+
+def vitals_anomaly_zscore(spark: SparkSession, root: str) -> DataFrame:
+    return advanced.vitals_anomaly_zscore(layers(spark, root).silver_vitals)

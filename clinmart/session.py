@@ -44,3 +44,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder under :func:`shared_dir` for one run of a job."""
     return f"{shared_dir(spark)}/clinmart/{purpose}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The context's checkpoint folder, set to one under :func:`shared_dir` only if unset."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{shared_dir(spark)}/clinmart/checkpoints"
+    sc.setCheckpointDir(folder)
+    return folder
