@@ -21,7 +21,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -210,25 +210,22 @@ def run_refresh(
             started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             if spec.stage == "bronze":
                 source = read_table(spark, feeds_root, spec.inputs[0])
-                observed_in = Observation(f"in_{spec.name}_{trace_id}")
-                df = spec.build(source.observe(observed_in, F.count(F.lit(1)).alias("rows")), stamp)
+                df = spec.build(source, stamp)
             else:
-                inputs = [spark.read.parquet(locations[i]) for i in spec.inputs]
-                observed_in = Observation(f"in_{spec.name}_{trace_id}")
-                inputs[0] = inputs[0].observe(observed_in, F.count(F.lit(1)).alias("rows"))
-                df = spec.build(*inputs)
-            observed_out = Observation(f"out_{spec.name}_{trace_id}")
+                source = spark.read.parquet(locations[spec.inputs[0]])
+                df = spec.build(source, *[spark.read.parquet(locations[i]) for i in spec.inputs[1:]])
             path = store.attempt_path(spec.name, key, trace_id)
             try:
-                df.observe(observed_out, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+                df.write.parquet(path)
             except Exception as err:
                 log.append(
                     (trace_id, at.date(), spec.stage, spec.name, started, None, None, None, "FAILED", str(err))
                 )
                 raise
             ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            rows_out = int(observed_out.get["rows"])
-            rows_in = observed_in.get.get("rows")
+            # Parquet keeps row counts in file footers, so both counts read metadata only.
+            rows_out = spark.read.parquet(path).count()
+            rows_in = source.count()
             log.append(
                 (trace_id, at.date(), spec.stage, spec.name, started, ended, rows_in, rows_out, "SUCCESS", None)
             )
