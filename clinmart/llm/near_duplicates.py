@@ -36,7 +36,11 @@ LEAST_ESTIMATE = 1 / 4
 #: The same for pairs of a leader and a member, whose comparison also serves others: it must
 #: find all pairs of similarity 0.6, whose expected share is a third at least.
 LEAST_RELATED = 1 / 16
+#: Sets of similarity 0.8 differ in about 19 of 128 signs, and in more than this with a chance near 1e-7.
+MOST_SIGNS = 42
 CELL_BITS = 18
+#: Up to so many pairs, their ids (16 MB at most) are sent to every task; more are joined by a shuffle.
+FEW_PAIRS = 1_000_000
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent: int = 80) -> DataFrame:
@@ -58,16 +62,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     sketched = spark.read.parquet(f"{folder}/sketches")
 
     named = sketched.where("n > 0 AND doc_id IS NOT NULL")
-    classes = named.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "n", "sketch")).alias("c")).select("set_a", "set_b", "c.*")
+    classes = named.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "n", "sketch", "signs_a", "signs_b")).alias("c")).select("set_a", "set_b", "c.*")
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
-    postings = classes.select(F.explode("sketch").alias("value"), "doc_id", "n", "sketch")
-    shared = postings.groupBy("value").agg(F.count("*").alias("members")).where("members > 1").select("value")
-    postings.join(shared, "value").write.parquet(f"{folder}/postings")
+    postings = classes.select(F.explode("sketch").alias("value"), "doc_id", "n")
+    shared = postings.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
+    postings.join(shared, "value").write.parquet(f"{folder}/shared_postings")
+    _with_leaders(spark.read.parquet(f"{folder}/shared_postings")).write.parquet(f"{folder}/postings")
     postings = spark.read.parquet(f"{folder}/postings")
 
-    _leader_pairs(postings, similarity_percent).write.parquet(f"{folder}/leader_pairs")
+    _leader_pairs(postings, classes, similarity_percent).write.parquet(f"{folder}/leader_pairs")
     compared = _compared(spark.read.parquet(f"{folder}/leader_pairs"), texts, shingle_words, similarity_percent)
     compared.write.parquet(f"{folder}/compared")
     compared = spark.read.parquet(f"{folder}/compared")
@@ -77,7 +82,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     _linked_by_differences(compared, component, similarity_percent).write.parquet(f"{folder}/sibling_links")
     links = links.union(spark.read.parquet(f"{folder}/sibling_links"))
     component = connected_components(links)
-    _remaining_pairs(postings, compared, component, similarity_percent).write.parquet(f"{folder}/remaining_pairs")
+    _remaining_pairs(postings, classes, compared, component, similarity_percent).write.parquet(f"{folder}/remaining_pairs")
     remaining = _compared(spark.read.parquet(f"{folder}/remaining_pairs"), texts, shingle_words, similarity_percent)
     remaining.where("linked").select("a", "b").write.parquet(f"{folder}/remaining_links")
     component = connected_components(links.union(spark.read.parquet(f"{folder}/remaining_links")))
@@ -122,10 +127,11 @@ def _sketches(texts: DataFrame, width: int, levels: np.ndarray) -> DataFrame:
             for part in slices(batch):
                 values, first = shingle_sets(split_words(part.column("text"), lower=True), width)
                 again, rarity = mix(values), levels[_cell(values)]
-                sizes, prints, kept = np.diff(first), [], []
+                sizes, prints, kept, signs = np.diff(first), [], [], []
                 for a, b in zip(first[:-1], first[1:]):
                     own = again[a:b]
                     prints.append((own.sum(dtype=np.uint64), (own * own).sum(dtype=np.uint64)))
+                    signs.append(_signs(own))
                     take = max(min(b - a, SKETCH), (b - a) // 2)
                     if take < b - a:
                         own = own[np.lexsort((own, rarity[a:b]))[:take]]
@@ -133,29 +139,60 @@ def _sketches(texts: DataFrame, width: int, levels: np.ndarray) -> DataFrame:
                 prints = signed(np.array(prints, np.uint64).reshape(-1, 2))
                 offsets = np.r_[0, np.cumsum([len(x) for x in kept])].astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(kept)))
+                signs = np.array(signs, np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(sizes.astype(np.int64)), pa.array(prints[:, 0].copy()), pa.array(prints[:, 1].copy()), lists],
-                    ["doc_id", "n", "set_a", "set_b", "sketch"],
+                    [part.column("doc_id"), pa.array(sizes.astype(np.int64)), pa.array(prints[:, 0].copy()), pa.array(prints[:, 1].copy()), lists]
+                    + [pa.array(signs[:, i].copy()) for i in (0, 1)],
+                    ["doc_id", "n", "set_a", "set_b", "sketch", "signs_a", "signs_b"],
                 )
 
-    return texts.mapInArrow(sketch, "doc_id long, n long, set_a long, set_b long, sketch array<long>")
+    return texts.mapInArrow(sketch, "doc_id long, n long, set_a long, set_b long, sketch array<long>, signs_a long, signs_b long")
 
 
-def _similar_enough(a: str, b: str, percent: int, share: float) -> Column:
-    """Set sizes allow the given similarity, and the sketches have the given share in common."""
+def _signs(values: np.ndarray) -> np.ndarray:
+    """128 bits, each the majority of that bit over all shingles: similar sets differ in few of them."""
+    half = np.zeros(128)
+    for at in range(0, len(values), 1 << 14):
+        own = values[at : at + (1 << 14)]
+        bits = np.unpackbits(np.column_stack([own, mix(own)]).view(np.uint8), axis=None).reshape(len(own), 128)
+        half += bits.sum(axis=0, dtype=np.int64) - len(own) / 2
+    return np.packbits(half > 0).view(np.int64)
+
+
+def _similar_sizes(a: str, b: str, percent: int) -> Column:
+    return F.least(f"{a}.n", f"{b}.n") * 100 >= F.greatest(f"{a}.n", f"{b}.n") * percent
+
+
+def _similar_sketches(a: str, b: str, share: float) -> Column:
+    """The union of both sketches has the given share in common."""
+    # The plain overlap is never below the one inside the union sketch, and is much cheaper.
+    overlap = F.size(F.array_intersect(f"{a}.sketch", f"{b}.sketch"))
     union = F.slice(F.array_sort(F.array_union(f"{a}.sketch", f"{b}.sketch")), 1, SKETCH)
-    common = F.array_intersect(F.array_intersect(f"{a}.sketch", f"{b}.sketch"), union)
-    return (F.least(f"{a}.n", f"{b}.n") * 100 >= F.greatest(f"{a}.n", f"{b}.n") * percent) & (
-        # The plain overlap is never below the one inside the union sketch, and is much cheaper.
-        F.size(F.array_intersect(f"{a}.sketch", f"{b}.sketch")) >= share * F.least(F.size(f"{a}.sketch"), F.size(f"{b}.sketch"))
-    ) & (F.size(common) >= F.size(union) * share)
+    common = F.size(F.array_intersect(F.array_intersect(f"{a}.sketch", f"{b}.sketch"), union))
+    return (overlap >= share * F.least(F.size(f"{a}.sketch"), F.size(f"{b}.sketch"))) & (common >= F.size(union) * share)
+
+
+def _with_leaders(postings: DataFrame) -> DataFrame:
+    """Every posting with its list's leader: the member whose own lists are the longest.
+
+    In a group of near copies that is a text close to the one they all come from, which
+    most of them are linked with.
+    """
+    reach = postings.groupBy("doc_id").agg(F.sum("members").alias("reach"))
+    postings = postings.join(reach, "doc_id")
+    leaders = postings.groupBy("value").agg(F.max(F.struct("reach", (-F.col("doc_id")).alias("o"), "n")).alias("l"))
+    leaders = leaders.select("value", (-F.col("l.o")).alias("leader"), F.col("l.n").alias("leader_n"))
+    return postings.join(leaders, "value").select("value", "doc_id", "n", "leader", "leader_n")
 
 
-def _leader_pairs(postings: DataFrame, percent: int) -> DataFrame:
-    """Each member ``b`` with the leader ``a`` of each of its lists, the smallest id in it."""
-    leaders = postings.groupBy("value").agg(F.min(F.struct("doc_id", "n", "sketch")).alias("l")).select("value", "l.*")
-    condition = (F.col("m.value") == F.col("l.value")) & (F.col("m.doc_id") > F.col("l.doc_id")) & _similar_enough("m", "l", 2 * percent - 100, LEAST_RELATED)
-    return postings.alias("m").join(leaders.alias("l"), condition).select(F.col("l.doc_id").alias("a"), F.col("m.doc_id").alias("b")).distinct()
+def _leader_pairs(postings: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Each member ``b`` with the leader ``a`` of each of its lists."""
+    sizes = F.least("n", "leader_n") * 100 >= F.greatest("n", "leader_n") * (2 * percent - 100)
+    pairs = postings.where((F.col("doc_id") != F.col("leader")) & sizes).select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
+    # Sketches are joined to distinct pairs only: they are far larger than postings.
+    sketches = classes.select("doc_id", "sketch")
+    pairs = pairs.join(sketches.alias("x"), F.col("a") == F.col("x.doc_id")).join(sketches.alias("y"), F.col("b") == F.col("y.doc_id"))
+    return pairs.where(_similar_sketches("x", "y", LEAST_RELATED)).select("a", "b")
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -185,6 +222,8 @@ def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
                     )
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if pairs.count() <= FEW_PAIRS:  # then no text has to move that is not compared
+        ids = F.broadcast(ids)
     needed = texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     joined = pairs.join(needed.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
         needed.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
@@ -226,7 +265,7 @@ def _linked_by_differences(compared: DataFrame, component: DataFrame, percent: i
     return outside.alias("x").join(members.alias("y"), condition).select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct()
 
 
-def _remaining_pairs(postings: DataFrame, compared: DataFrame, component: DataFrame, percent: int) -> DataFrame:
+def _remaining_pairs(postings: DataFrame, classes: DataFrame, compared: DataFrame, component: DataFrame, percent: int) -> DataFrame:
     """Pairs from different components that share a list and that its leader does not settle.
 
     A member linked with the leader can only link with members that are related to the
@@ -235,16 +274,21 @@ def _remaining_pairs(postings: DataFrame, compared: DataFrame, component: DataFr
     """
     known = compared.select(F.col("b").alias("doc_id"), F.col("a").alias("leader"))
     leaders = known.groupBy("doc_id").agg(F.collect_set("leader").alias("leaders"))
-    lists = postings.groupBy("value").agg(F.min("doc_id").alias("leader"))
     settled = compared.where("linked").select(F.col("a").alias("leader"), F.col("b").alias("doc_id"))
-    members = postings.join(lists, "value").where("doc_id <> leader").join(settled, ["leader", "doc_id"], "left_anti")
-    members = _labelled(members, component, "doc_id").join(leaders, "doc_id", "left")
+    members = postings.where("doc_id <> leader").join(settled, ["leader", "doc_id"], "left_anti")
+    members = _labelled(members, component, "doc_id")
+    # A similar pair shares eight or more values, so half of the lists are enough.
+    members = members.where("pmod(value, 2) = 0")
+    open_lists = members.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = members.join(open_lists.select("value"), "value").join(classes.select("doc_id", "sketch", "signs_a", "signs_b"), "doc_id").join(leaders, "doc_id", "left")
     members = members.withColumn("leaders", F.coalesce("leaders", F.array().cast("array<long>")))
     condition = (
         (F.col("m.value") == F.col("l.value"))
         & (F.col("m.doc_id") < F.col("l.doc_id"))
         & (F.col("m.component") != F.col("l.component"))
+        & _similar_sizes("m", "l", percent)
+        & (F.bit_count(F.col("m.signs_a").bitwiseXOR(F.col("l.signs_a"))) + F.bit_count(F.col("m.signs_b").bitwiseXOR(F.col("l.signs_b"))) <= MOST_SIGNS)
         & ~F.arrays_overlap("m.leaders", "l.leaders")
-        & _similar_enough("m", "l", percent, LEAST_ESTIMATE)
+        & _similar_sketches("m", "l", LEAST_ESTIMATE)
     )
     return members.alias("m").join(members.alias("l"), condition).select(F.col("m.doc_id").alias("a"), F.col("l.doc_id").alias("b")).distinct()
