@@ -28,7 +28,9 @@ def to_id(col: str | Column) -> Column:
     c = as_col(col)
     text = F.trim(c.cast("string"))
     integer_part = F.regexp_extract(text, r"^([0-9]+)", 1)
-    return F.when(text.rlike(_ID_TEXT), integer_part.try_cast("long"))
+    # Large floating-point numbers print with an exponent, so they don't go through text.
+    floating = F.typeof(c).isin("double", "float")
+    return F.when(floating, c.try_cast("double").try_cast("long")).when(text.rlike(_ID_TEXT), integer_part.try_cast("long"))
 
 
 def to_measure(col: str | Column) -> Column:
@@ -107,12 +109,13 @@ def stable_mean(col: str | Column) -> Column:
     bit can differ between runs and flip the rounding of a result that lands
     on a half. Here each value's decimal form is summed exactly as DECIMAL,
     the sum is converted to DOUBLE once and divided by the count. NULLs are
-    skipped; any NaN gives NaN; no values give NULL.
+    skipped; any NaN gives NaN; no values give NULL. Groups with infinities, or with
+    values or sums that DECIMAL(38,18) can't hold, get the plain mean.
     """
     c = as_col(col).cast("double")
-    exact_sum = F.sum(F.when(~F.isnan(c), c.cast("decimal(38,18)")))
-    mean = exact_sum.cast("double") / F.count(c)
-    return F.when(F.count_if(F.isnan(c)) > 0, F.lit(float("nan"))).otherwise(mean)
+    exact_sum = F.try_sum(c.try_cast("decimal(38,18)"))
+    exact = F.when(F.max(F.abs(c)) < 1e19, exact_sum.cast("double") / F.count(c))
+    return F.coalesce(exact, F.avg(c))
 
 
 def weighted_score(weights: dict[str, float] | Sequence[tuple[str | Column, float]]) -> Column:

@@ -12,8 +12,9 @@ import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clinmart.functions import parse_utc_timestamp
+from clinmart.functions import name_or_unknown, parse_utc_timestamp
 from clinmart.plans import (
     advanced,
     analytics,
@@ -301,7 +302,7 @@ DEFAULT_CHANGES_TO = "2024-12-31"
 def archive_batch(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Archive every vitals batch under ``folder`` (a fresh shared folder by default) and read it back."""
     folder = folder or new_work_dir(spark, "vitals_archive")
-    batches = history.with_batch_lineage(layers(spark, root).feed("patient_vitals"), "patient_vitals")
+    batches = history.with_batch_lineage(layers(spark, root).feed("patient_vitals"))
     history.write_archive(batches, folder)
     return history.read_archive(spark, folder, batches.columns)
 
@@ -434,9 +435,7 @@ def doctor_hospital_components(spark: SparkSession, root: str) -> DataFrame:
 
 def readmission_risk_model(spark: SparkSession, root: str) -> DataFrame:
     lay = layers(spark, root)
-    return model.readmission_risk_model(
-        lay.fact, lay.dim_patient, lay.feed("patient_outcomes"), lay.silver_diagnosis, lay.silver_demographics
-    )
+    return model.readmission_risk_model(lay.fact, lay.dim_patient, lay.feed("patient_outcomes"))
 
 
 def hospital_key_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -447,7 +446,11 @@ def hospital_key_lookup(spark: SparkSession, root: str) -> DataFrame:
         .unionByName(lay.silver_lab.select("hospital_name"))
         .unionByName(lay.silver_vitals.select("hospital_name"))
     )
-    facilities = lay.silver_hospital.withColumn("_reported", parse_utc_timestamp("record_date"))
+    facilities = lay.feed("hospital_info").select(
+        name_or_unknown("hospital_name").alias("hospital_name"),
+        F.upper(F.trim("hospital_id")).alias("hospital_id"),
+        parse_utc_timestamp("record_date").alias("_reported"),
+    )
     return advanced.hospital_key_lookup(names, facilities)
 
 

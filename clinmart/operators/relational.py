@@ -28,9 +28,10 @@ def require_not_null(df: DataFrame, *cols: str) -> DataFrame:
 def filter_range(df: DataFrame, bounds: Mapping[str, tuple]) -> DataFrame:
     """Keep rows whose values lie within inclusive bounds; NULL and NaN are dropped."""
     cond = F.lit(True)
+    types = {f.name.lower(): f.dataType for f in df.schema.fields}
     for c, (lo, hi) in bounds.items():
         cond = cond & F.col(c).between(F.lit(lo), F.lit(hi))
-        if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+        if isinstance(types[c.lower()], (T.DoubleType, T.FloatType)):
             cond = cond & ~F.isnan(F.col(c))
     return df.filter(cond)
 

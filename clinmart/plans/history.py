@@ -15,8 +15,6 @@ from clinmart.functions import batch_day, to_id
 from clinmart.functions.temporal import utc_wall_time_to_instant
 from clinmart.operators.history import audit_changes, newest_per_key
 from clinmart.operators.relational import require_not_null
-from clinmart.plans.bronze import BRONZE_RULES
-from clinmart.operators.quality import drop_failing
 
 # Minutes after midnight UTC at which a batch day's run starts.
 BATCH_RUN_MINUTES = 30
@@ -28,8 +26,8 @@ def batch_run_time(day: Column) -> Column:
     return utc_wall_time_to_instant(wall)
 
 
-def with_batch_lineage(feed: DataFrame, feed_name: str) -> DataFrame:
-    """Bronze rows of a feed stamped with their batch's run time, id and date."""
+def with_batch_lineage(feed: DataFrame) -> DataFrame:
+    """Every row of a feed stamped with its batch's run time, id and date."""
     day = batch_day("source_file")
     body = [c for c in feed.columns if c not in ("source_file", "landed_at")]
     rows = feed.select(
@@ -39,17 +37,18 @@ def with_batch_lineage(feed: DataFrame, feed_name: str) -> DataFrame:
         F.date_format(day, "yyyy-MM-dd").alias("_batch_id"),
         day.alias("_ingestion_date"),
     )
-    return drop_failing(rows, [BRONZE_RULES[feed_name]])
+    return rows
 
 
 def write_archive(batches: DataFrame, path: str) -> None:
     """Append batches to an archive partitioned by ingestion date and batch id.
 
     Partitions are overwritten dynamically: a batch written again replaces
-    exactly its own partition and leaves every other batch as it was.
+    exactly its own partition and leaves every other batch as it was. Rows are
+    gathered by batch, and large batches are split over several tasks.
     """
     (
-        batches.repartition("_ingestion_date", "_batch_id")
+        batches.hint("rebalance", "_ingestion_date", "_batch_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("_ingestion_date", "_batch_id")
@@ -66,11 +65,12 @@ def read_archive(spark: SparkSession, path: str, columns: list[str]) -> DataFram
 
 
 # Order in which delivered demographics records supersede each other: later
-# batch first, then later source update, then later arrival.
+# source update first (none counts as oldest), then later arrival, then later batch.
 PATIENT_RECORD_ORDER = (
-    ("_batch_day", False, True),
     ("updated_at", False, True),
     ("_landed_at", False, True),
+    ("_batch_day", False, True),
+    ("source_file", True, True),
 )
 
 

@@ -36,30 +36,12 @@ FACT_FEATURES = (
     "calcium",
     "platelets",
 )
-# Encounter measures averaged per patient.
-ENCOUNTER_FEATURES = ("readmission_risk", "comorbidity_score", "medication_count", "procedure_count")
-# Lifestyle measures averaged over the patient's demographics records.
-LIFESTYLE_FEATURES = ("health_score", "lifestyle_risk", "smoking_index", "alcohol_index", "exercise_hours")
 HOLDOUT_MODULUS = 5
 
 
-def _finite_mean(col: str):
-    c = F.col(col)
-    return F.avg(F.when(~F.isnan(c), c)).alias(col)
-
-
-def patient_features(
-    fact: DataFrame, dim_patient: DataFrame, outcomes: DataFrame, diagnosis: DataFrame, demographics: DataFrame
-) -> DataFrame:
+def patient_features(fact: DataFrame, dim_patient: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One row per patient of the dimension: features, label (NULL without outcomes), holdout flag."""
     per_patient = fact.groupBy("patient_id").agg(*[F.max(c).alias(c) for c in FACT_FEATURES])
-    encounters = diagnosis.groupBy("patient_id").agg(
-        *[_finite_mean(c) for c in ENCOUNTER_FEATURES], F.count(F.lit(1)).cast("double").alias("encounters")
-    )
-    lifestyle = demographics.groupBy("patient_id").agg(*[_finite_mean(c) for c in LIFESTYLE_FEATURES])
-    discharges = outcomes.select("patient_id", "discharge_date").distinct().groupBy("patient_id").agg(
-        F.count(F.lit(1)).cast("double").alias("discharges")
-    )
     labels = outcomes.groupBy("patient_id").agg(F.max((F.col("readmitted_30d") == 1).cast("double")).alias("label"))
     base = dim_patient.select(
         "patient_id",
@@ -68,9 +50,8 @@ def patient_features(
         (F.col("gender") == "Female").cast("double").alias("is_female"),
     )
     out = base
-    for part in (per_patient, encounters, lifestyle, discharges, labels):
+    for part in (per_patient, labels):
         out = out.join(part, "patient_id", "left")
-    out = out.withColumn("discharges", F.coalesce(F.col("discharges"), F.lit(0.0)))
     features = _feature_columns()
     cleaned = out.withColumns({c: F.when(~F.isnan(F.col(c)), F.col(c)) for c in features})
     return cleaned.withColumn("in_holdout", (F.col("patient_id") % HOLDOUT_MODULUS) == 0)
@@ -82,10 +63,6 @@ def _feature_columns() -> list[str]:
         "is_male",
         "is_female",
         *FACT_FEATURES,
-        *ENCOUNTER_FEATURES,
-        "encounters",
-        *LIFESTYLE_FEATURES,
-        "discharges",
     ]
 
 
@@ -119,9 +96,7 @@ def holdout_auc(model: PipelineModel, features: DataFrame) -> float:
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(held)
 
 
-def readmission_risk_model(
-    fact: DataFrame, dim_patient: DataFrame, outcomes: DataFrame, diagnosis: DataFrame, demographics: DataFrame
-) -> DataFrame:
+def readmission_risk_model(fact: DataFrame, dim_patient: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Train on non-held-out labelled patients and score every patient."""
-    features = patient_features(fact, dim_patient, outcomes, diagnosis, demographics)
+    features = patient_features(fact, dim_patient, outcomes)
     return score(train(features), features)

@@ -138,15 +138,24 @@ class TableStore:
         return f"{self.folder}/{table}/run={key}/attempt={trace_id}"
 
     def complete_attempt(self, table: str, key: str) -> str | None:
-        """A committed write of ``table`` for run ``key``, if any attempt finished it."""
-        done = [c for c in self._children(f"{self.folder}/{table}/run={key}") if self.exists(f"{c}/_SUCCESS")]
+        """A committed write of ``table`` for run ``key`` that was not published yet, if any attempt finished it."""
+        done = {c for c in self._children(f"{self.folder}/{table}/run={key}") if self.exists(f"{c}/_SUCCESS")}
+        # What was published belongs to a finished run; a new one must read its feeds again.
+        for listing in self._published(key):
+            rows = self.spark.read.parquet(listing).filter(F.col("table_name") == table).collect()
+            finished = {r.path.rsplit("/", 1)[1] for r in rows}
+            done = {c for c in done if c.rsplit("/", 1)[1] not in finished}
         return sorted(done)[0] if done else None
 
+    def _published(self, key: str) -> list[str]:
+        """Complete table listings of run ``key``, oldest first."""
+        return sorted(a for a in self._children(f"{self.folder}/_published/run={key}") if self.exists(f"{a}/_SUCCESS"))
+
     def publish(self, key: str, trace_id: str, tables: dict[str, str]) -> None:
         """Record the run's table locations; readers switch to them at once."""
         rows = [(name, path) for name, path in tables.items()]
         listing = self.spark.createDataFrame(rows, "table_name string, path string")
-        listing.coalesce(1).write.parquet(f"{self.folder}/_published/run={key}/attempt={trace_id}")
+        listing.coalesce(1).write.parquet(f"{self.folder}/_published/run={key}/attempt={len(self._published(key)):06d}-{trace_id}")
 
     def current(self, table: str) -> DataFrame:
         """The table as of the latest published run."""

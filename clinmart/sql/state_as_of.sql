@@ -17,7 +17,7 @@ SELECT patient_id, patient_name, gender, city, record_date, age, income_index, h
 FROM (
   SELECT *, row_number() OVER (
            PARTITION BY patient_id
-           ORDER BY batch_day DESC NULLS LAST, updated_at DESC NULLS LAST, landed_at DESC NULLS LAST,
+           ORDER BY updated_at DESC NULLS LAST, landed_at DESC NULLS LAST, batch_day DESC NULLS LAST, source_file,
                     patient_name NULLS FIRST, gender NULLS FIRST, city NULLS FIRST, record_date NULLS FIRST,
                     age NULLS FIRST, income_index NULLS FIRST, health_score NULLS FIRST, lifestyle_risk NULLS FIRST,
                     exercise_hours NULLS FIRST, sleep_hours NULLS FIRST, alcohol_index NULLS FIRST,

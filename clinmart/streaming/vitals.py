@@ -14,28 +14,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clinmart.functions import fix_sign, name_or_unknown, to_id, utc_date
+from clinmart.functions import fix_sign, name_or_unknown, to_id
+from clinmart.functions.temporal import utc_wall_time_to_instant
 from clinmart.operators.relational import require_not_null
-from clinmart.plans.checks import VITAL_BOUNDS
 from clinmart.plans.history import patient_records
 
-# Readings arriving more than this many days after their record day are late.
-LATE_AFTER_DAYS = 2
+# Readings landing more than this many hours after their record day began are late.
+LATE_AFTER_HOURS = 48
+# Lowest and highest value of each measure that raises no alert; None: no limit.
+ALERT_LIMITS = {
+    "heart_rate": (40.0, 140.0),
+    "oxygen_level": (90.0, None),
+    "blood_pressure_sys": (None, 180.0),
+    "body_temp": (None, 39.0),
+}
 
 
 def read_stream(
     spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files landing in ``folder`` whose names match ``file_glob``.
+    """Stream the Parquet files or folders of files landing in ``folder`` whose names match ``file_glob``.
 
     The schema is taken from the files already there, so a stream never has to
     infer it from a first small batch.
     """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    # A pattern in braces matches both one file and a folder of files; a plain path must be a folder.
+    landed = f"{folder}/{{{file_glob}}}"
+    schema = spark.read.parquet(landed).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(landed)
 
 
 def leading_day(col: str | Column) -> Column:
@@ -57,39 +66,32 @@ def clean_vitals_stream(stream: DataFrame) -> DataFrame:
 
 
 def bronze_vitals_stream(stream: DataFrame) -> DataFrame:
-    """Streamed readings with lineage: the micro-batch's processing time and the source file."""
+    """Streamed readings with lineage: the time their file landed and the source file."""
     body = [c for c in stream.columns if c not in ("source_file", "landed_at")]
     return require_not_null(
-        stream.select(*body, F.current_timestamp().alias("ingestion_timestamp"), "source_file"), "patient_id"
+        stream.select(*body, F.col("landed_at").alias("ingestion_timestamp"), "source_file"), "patient_id"
     )
 
 
-def vital_alerts(stream: DataFrame, bounds=VITAL_BOUNDS) -> DataFrame:
-    """One alert per reading and breached measure: value outside its clinical range (NaN included)."""
-    checks = F.array(
-        *[
-            F.struct(
-                F.lit(measure).alias("measure"),
-                F.col(measure).alias("value"),
-                F.lit(float(lo)).alias("low"),
-                F.lit(float(hi)).alias("high"),
-            )
-            for measure, (lo, hi) in bounds.items()
-        ]
-    )
-    breached = F.filter(
-        checks, lambda m: m["value"].isNotNull() & (F.isnan(m["value"]) | ~m["value"].between(m["low"], m["high"]))
-    )
-    readings = stream.select("patient_id", "hospital_name", "record_date", "source_file", "landed_at", breached.alias("b"))
-    return readings.select(
-        "patient_id", "hospital_name", "record_date", "source_file", "landed_at", F.inline("b")
-    )
+def vital_alerts(stream: DataFrame, limits=ALERT_LIMITS) -> DataFrame:
+    """One alert per reading and measure outside its alert limits; NULL and NaN never breach."""
+    inf = float("inf")
+    checks = [
+        F.when(
+            ~F.isnan(measure) & ((F.col(measure) < F.lit(-inf if low is None else low)) | (F.col(measure) > F.lit(inf if high is None else high))),
+            F.struct(F.lit(measure).alias("measure"), F.col(measure).alias("value")),
+        )
+        for measure, (low, high) in limits.items()
+    ]
+    alerts = stream.select("patient_id", "hospital_name", "record_date", "source_file", F.array_compact(F.array(*checks)).alias("b"))
+    return alerts.select("patient_id", "hospital_name", "record_date", "source_file", F.inline("b"))
 
 
-def late_vitals(stream: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
-    """Readings that arrived more than ``late_after_days`` after their record day."""
-    lag = F.datediff(utc_date("landed_at"), leading_day("record_date"))
-    return stream.withColumn("arrival_lag_days", lag).filter(F.col("arrival_lag_days") > late_after_days)
+def late_vitals(stream: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
+    """Readings that landed more than ``late_after_hours`` after midnight UTC of their record day."""
+    midnight = utc_wall_time_to_instant(leading_day("record_date").cast("timestamp_ntz"))
+    lag = (F.unix_micros("landed_at") - F.unix_micros(midnight)) / 3.6e9
+    return stream.withColumn("lag_hours", lag).filter(F.col("lag_hours") > late_after_hours)
 
 
 def daily_patient_partials(cleaned: DataFrame) -> DataFrame:
@@ -197,7 +199,7 @@ def latest_partials(log: BatchLog) -> DataFrame:
 
 def stream_patient_records(stream: DataFrame, log: BatchLog, checkpoint: str) -> None:
     """Log streamed demographics records; the patient table is merged from the log on read."""
-    records = patient_records(stream)
+    records = patient_records(stream).withColumn("ingestion_timestamp", F.col("_landed_at"))
     run_available(
         records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
             lambda batch, batch_id: log.write(batch, batch_id)

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinmart import jobs
-from clinmart.plans import history, incremental
+from clinmart.plans import history, incremental, model
 from clinmart.session import new_work_dir
+from tests.conftest import data_root
 
 
 def _plain(v):
@@ -22,12 +23,12 @@ def _rows(df):
 def test_archive_replay_changes_nothing(spark, sf001):
     folder = new_work_dir(spark, "test_archive")
     first = _rows(jobs.archive_batch(spark, sf001, folder))
-    batches = history.with_batch_lineage(jobs.layers(spark, sf001).feed("patient_vitals"), "patient_vitals")
+    batches = history.with_batch_lineage(jobs.layers(spark, sf001).feed("patient_vitals"))
     day = batches.select(F.min("_batch_id")).first()[0]
     history.write_archive(batches.filter(F.col("_batch_id") == day), folder)
     again = _rows(history.read_archive(spark, folder, batches.columns))
     assert again == first
-    assert len(first) == batches.count()
+    assert len(first) == spark.read.parquet(f"{sf001}/patient_vitals.parquet").count()
 
 
 def test_incremental_merge_skips_processed_files(spark, sf001):
@@ -98,3 +99,9 @@ def test_readmission_model_scores_everyone(spark, sf001):
     scores = jobs.readmission_risk_model(spark, sf001)
     assert scores.count() == jobs.layers(spark, sf001).dim_patient.count()
     assert scores.filter("probability < 0 OR probability > 1 OR probability IS NULL").count() == 0
+
+
+def test_readmission_model_tells_held_out_patients_apart(spark):
+    lay = jobs.layers(spark, data_root("sf0.1"))
+    features = model.patient_features(lay.fact, lay.dim_patient, lay.feed("patient_outcomes")).cache()
+    assert model.holdout_auc(model.train(features), features) >= 0.65
