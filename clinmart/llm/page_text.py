@@ -67,7 +67,8 @@ def page_text(pages: DataFrame) -> DataFrame:
 
     blocks = rows.select("page_id", "url", "host", "html").mapInArrow(_page_blocks, "page_id long, url string, host string, blocks array<struct<path:string,text:string>>")
     found = blocks.join(regions, "host", "left")
-    inside = F.filter("blocks", lambda b: F.startswith(F.concat(b["path"], F.lit("/")), F.concat(F.coalesce("region", F.lit("")), F.lit("/"))))
+    whole_page = F.coalesce("region", F.lit("")) == ""
+    inside = F.filter("blocks", lambda b: whole_page | F.startswith(F.concat(b["path"], F.lit("/")), F.concat("region", F.lit("/"))))
     chosen = F.when(F.size(inside) > 0, inside).otherwise(F.col("blocks"))
     return found.select("page_id", "url", F.array_join(F.transform(chosen, lambda b: b["text"]), "\n").alias("text"), "region")
 
