@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from clinmart.llm.words import slices, split_words
 
-PASSAGE, STEP = 32, 16
+STEP = 16
+PASSAGE = 2 * STEP
 RANK = 96
 COMMON_SHARE = 0.02
 LEAST_KNOWN = 8
@@ -90,31 +91,43 @@ def _items(rows: list) -> _Items:
     return _Items([rows[i].item_id for i in keep], [own[i] for i in keep], [answers[i] for i in keep], np.unique(words.hashes))
 
 
-def _passages(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Text and first word of each passage; a text's last passage can be short."""
-    counts = np.diff(first)
-    many = np.where(counts > 0, np.maximum(-(-(counts - PASSAGE) // STEP), 0) + 1, 0)
-    owner = np.repeat(np.arange(len(counts)), many)
-    return owner, first[owner] + STEP * (np.arange(len(owner)) - np.repeat(np.cumsum(many) - many, many))
-
+def _block_counts(words: np.ndarray) -> np.ndarray:
+    """Number of blocks of ``STEP`` words for texts of so many words; a text has two at least, or none."""
+    return np.where(words > 0, np.maximum(-(-words // STEP), 2), 0)
 
-def _entries(items: _Items, hashes: np.ndarray, first: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The passage matrix in coordinates: passages, columns; also each passage's text and first word.
 
-    ``known`` flags the vocabulary words that count. A word lies in up to two passages.
-    """
-    owner, begin = _passages(first)
-    at = items.columns(hashes)
-    place = np.flatnonzero(at >= 0)
-    place = place[known[at[place]]]
-    last = np.searchsorted(begin, place, "right") - 1
-    rows, columns = [], []
-    for back in range(PASSAGE // STEP):
-        row = np.maximum(last - back, 0)
-        inside = (last - back >= 0) & (place - begin[row] < PASSAGE) & (place < first[owner[row] + 1])
-        rows.append(row[inside])
-        columns.append(at[place[inside]])
-    return np.concatenate(rows), np.concatenate(columns), owner, begin
+@dataclass
+class _Blocks:
+    """Texts cut into blocks of ``STEP`` words. A passage is a block with the next one of its text."""
+
+    #: Vocabulary position of each word, one block a row; the vocabulary's size stands for other words and padding.
+    columns: np.ndarray
+    text: np.ndarray
+    begin: np.ndarray
+    #: Blocks that end a text: no passage begins there.
+    last: np.ndarray
+
+    def passages(self, table: np.ndarray) -> np.ndarray:
+        """For each block's passage, the sum of the table's rows for its words."""
+        table = np.vstack([table, np.zeros((1, table.shape[1]), table.dtype)])
+        own = table[self.columns[:, 0]]
+        for k in range(1, STEP):
+            own += table[self.columns[:, k]]
+        own[:-1] += own[1:].copy()
+        own[self.last] = 0
+        return own
+
+
+def _blocks(at: np.ndarray, first: np.ndarray, size: int) -> _Blocks:
+    """Blocks of texts whose words have the vocabulary positions ``at``, or -1."""
+    counts = np.diff(first)
+    many = _block_counts(counts)
+    start = np.cumsum(many) - many
+    columns = np.full(int(many.sum()) * STEP, size, np.int64)
+    columns[np.arange(len(at)) + np.repeat(start * STEP - first[:-1], counts)] = np.where(at < 0, size, at)
+    text = np.repeat(np.arange(len(counts)), many)
+    place = np.arange(len(text)) - start[text]
+    return _Blocks(columns.reshape(-1, STEP), text, first[text] + STEP * place, place == many[text] - 1)
 
 
 def _with_weights(texts: DataFrame, items: _Items) -> _Items:
@@ -128,7 +141,8 @@ def _with_weights(texts: DataFrame, items: _Items) -> _Items:
                 words = split_words(part.column("text"), lower=True)
                 at = items.columns(words.hashes)
                 total[:size] += np.bincount(at[at >= 0], minlength=size)
-                total[size] += len(_passages(words.first)[0])
+                blocks = _block_counts(words.counts())
+                total[size] += blocks.sum() - np.count_nonzero(blocks)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(size + 1)), pa.array(total)], ["column", "n"])
 
     counts = texts.select("text").mapInArrow(count, "column long, n long").groupBy("column").agg(F.sum("n").alias("n")).toArrow()
@@ -143,31 +157,30 @@ def _with_weights(texts: DataFrame, items: _Items) -> _Items:
     return items
 
 
-def _project(rows: np.ndarray, columns: np.ndarray, table: np.ndarray, count: int) -> np.ndarray:
-    """The sum of the table's rows for each passage."""
-    out = np.zeros((count, table.shape[1]), np.float32)
-    order = np.argsort(rows, kind="stable")
-    rows, columns = rows[order], columns[order]
-    for at in range(0, len(rows), 1 << 16):
-        own, begin = np.unique(rows[at : at + (1 << 16)], return_index=True)
-        out[own] += np.add.reduceat(table[columns[at : at + (1 << 16)]], begin, axis=0)
-    return out
-
-
 def _with_basis(texts: DataFrame, items: _Items) -> _Items:
     """One step of randomised subspace iteration over the passages of all documents."""
     size = len(items.vocabulary)
     rank = min(RANK, size)
     random = np.random.default_rng(11).standard_normal((size, rank)).astype(np.float32) * items.weights[:, None]
+    weighty = np.r_[items.weights > 0, False]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, rank), np.float32)
+        total = np.zeros((rank, size), np.float32)
         for batch in batches:
             for part in slices(batch):
                 words = split_words(part.column("text"), lower=True)
-                rows, columns, owner, _ = _entries(items, words.hashes, words.first, items.weights > 0)
-                total += _project(columns, rows, _project(rows, columns, random, len(owner)), size)
-        total *= items.weights[:, None]
+                blocks = _blocks(items.columns(words.hashes), words.first, size)
+                passages = blocks.passages(random)
+                around = passages.copy()  # both passages that a block lies in
+                around[1:] += passages[:-1]
+                columns = blocks.columns.ravel()
+                place = np.flatnonzero(weighty[columns])
+                place = place[np.argsort(columns[place], kind="stable")]
+                used, begin = np.unique(columns[place], return_index=True)
+                if len(used):
+                    for own, direction in zip(total, np.ascontiguousarray(around.T)):
+                        own[used] += np.add.reduceat(direction[place // STEP], begin)
+        total = total.T * items.weights[:, None]
         used = np.flatnonzero(np.abs(total).sum(axis=1))
         values = pa.ListArray.from_arrays(pa.array(np.arange(len(used) + 1, dtype=np.int32) * rank), pa.array(total[used].ravel().astype(float)))
         yield pa.RecordBatch.from_arrays([pa.array(used), values], ["column", "x"])
@@ -186,33 +199,60 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
 
+def _reach(items: _Items, item: int, at: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Share of an item's words that occur at all between low and high: their common subsequence can't be longer."""
+    own = items.columns(items.words[item])
+    found = np.zeros(len(low))
+    bits = np.zeros(len(items.vocabulary) + 1, np.uint64)
+    width = PASSAGE + 2 * len(own)
+    rows = max(1, (1 << 20) // width)
+    for i in range(0, len(low), rows):
+        word = low[i : i + rows, None] + np.arange(width)
+        span = np.where(word < high[i : i + rows, None], at[np.minimum(word, len(at) - 1)], -1)
+        for k in range(0, len(own), 64):
+            part = own[k : k + 64]
+            np.bitwise_or.at(bits, part, np.uint64(1) << np.arange(len(part), dtype=np.uint64))
+            found[i : i + rows] += np.bitwise_count(np.bitwise_or.reduce(bits[span], axis=1))
+            bits[part] = 0
+    return found / len(own)
+
+
 def _search(texts: DataFrame, items: _Items) -> DataFrame:
-    known = items.weights > 0
+    size = len(items.vocabulary)
     starts = np.r_[0, np.cumsum([len(x) for x in items.words])]
-    rows, columns, of_item, _ = _entries(items, np.concatenate(items.words), starts, known)
-    targets = _unit(_project(rows, columns, items.basis, len(of_item)))
+    blocks = _blocks(items.columns(np.concatenate(items.words)), starts, size)
+    targets, of_item = _unit(blocks.passages(items.basis))[~blocks.last], blocks.text[~blocks.last]
+    lengths = np.diff(starts)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 words = split_words(part.column("text"), lower=True)
-                rows, columns, owner, begin = _entries(items, words.hashes, words.first, known)
-                passages = _unit(_project(rows, columns, items.basis, len(owner)))
-                used = np.unique(rows)
+                at = items.columns(words.hashes)
+                blocks = _blocks(at, words.first, size)
+                passages = _unit(blocks.passages(items.basis))
+                used = np.flatnonzero(passages.any(axis=1))
                 best: dict[tuple[int, int], tuple] = {}
-                for at in range(0, len(used), 4096):
-                    own = used[at : at + 4096]
+                for i in range(0, len(used), 4096):
+                    own = used[i : i + 4096]
                     cosine = passages[own] @ targets.T
-                    for p, t in np.argwhere(cosine >= LEAST_COSINE).tolist():
-                        text, item = int(owner[own[p]]), int(of_item[t])
-                        if best.get((text, item), (0,))[0] < COPIED:
-                            size = len(items.words[item])
-                            low = max(words.first[text], begin[own[p]] - size)
-                            span = words.hashes[low : min(words.first[text + 1], begin[own[p]] + PASSAGE + size)]
-                            common = common_share(items.words[item], span)
-                            answered = common_share(items.answers[item], span) if common >= REWORDED else 0.0
-                            place = int(begin[own[p]] - words.first[text])
-                            best[text, item] = max(best.get((text, item), (0,)), (common, answered, float(cosine[p, t]), place))
+                    near, target = np.nonzero(cosine >= LEAST_COSINE)
+                    text, item, begin = blocks.text[own[near]], of_item[target], blocks.begin[own[near]]
+                    low = np.maximum(words.first[text], begin - lengths[item])
+                    high = np.minimum(words.first[text + 1], begin + PASSAGE + lengths[item])
+                    possible = np.zeros(len(near), bool)
+                    order = np.argsort(item, kind="stable")
+                    for same in np.split(order, np.flatnonzero(np.diff(item[order])) + 1):
+                        if len(same):
+                            possible[same] = _reach(items, item[same[0]], at, low[same], high[same]) >= REWORDED
+                    for c in np.flatnonzero(possible).tolist():
+                        pair = int(text[c]), int(item[c])
+                        if best.get(pair, (0,))[0] < COPIED:
+                            span = words.hashes[low[c] : high[c]]
+                            common = common_share(items.words[pair[1]], span)
+                            answered = common_share(items.answers[pair[1]], span) if common >= REWORDED else 0.0
+                            place = int(begin[c] - words.first[pair[0]])
+                            best[pair] = max(best.get(pair, (0,)), (common, answered, float(cosine[near[c], target[c]]), place))
                 proven = [(k, v) for k, v in best.items() if v[0] >= COPIED or (v[0] >= REWORDED and v[1] >= ANSWERED)]
                 if proven:
                     ids = part.column("doc_id").to_pylist()
