@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinmart.functions import name_or_unknown, parse_utc_timestamp
+from clinmart.operators.quality import enforce_null_limits
 from clinmart.plans import (
     advanced,
     analytics,
@@ -180,7 +181,10 @@ def scaled_risk_score(spark: SparkSession, root: str) -> DataFrame:
 
 def high_risk_patients(spark: SparkSession, root: str) -> DataFrame:
     lay = layers(spark, root)
-    return analytics.high_risk_patients(analytics.scaled_risk_score(lay.dim_patient, lay.fact), lay.dim_patient)
+    # Scores are ranked and then joined: stored once, they are computed once.
+    path = new_work_dir(spark, "risk_scores")
+    analytics.scaled_risk_score(lay.dim_patient, lay.fact).write.parquet(path)
+    return analytics.high_risk_patients(spark.read.parquet(path), lay.dim_patient)
 
 
 def population_health_by_age_gender(spark: SparkSession, root: str) -> DataFrame:
@@ -238,17 +242,32 @@ def rule_report(spark: SparkSession, root: str) -> DataFrame:
     return checks.rule_report(_feeds(spark, root))
 
 
-def bronze_error_logs(spark: SparkSession, root: str) -> DataFrame:
-    logs = checks.bronze_error_logs(_feeds(spark, root), run_time(ADHOC_RUN_TIME))
-    return reduce(DataFrame.unionByName, logs.values())
+def bronze_error_logs(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write one table ``<feed>_errors`` per feed under ``folder`` and return all their rows."""
+    folder = folder or new_work_dir(spark, "error_logs")
+    feeds = _feeds(spark, root)
+    logs = checks.bronze_error_logs(feeds, run_time(ADHOC_RUN_TIME))
+    stored = [_store(spark, folder, f"{name}_errors", "bronze", feeds[name], log) for name, log in logs.items()]
+    return reduce(DataFrame.unionByName, stored)
 
 
 def null_out_of_range_vitals(spark: SparkSession, root: str) -> DataFrame:
     return checks.null_out_of_range_vitals(layers(spark, root).feed("patient_vitals"))
 
 
-def null_rate_gate(spark: SparkSession, root: str) -> DataFrame:
-    return checks.vitals_null_rate_report(layers(spark, root).feed("patient_vitals"))
+def null_rate_gate(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store the NULL-rate report, then replace ``silver_vitals`` under ``folder`` unless a critical limit is breached.
+
+    A breach raises :class:`clinmart.operators.quality.QualityGateError`; the stored report and
+    the previous silver table stay readable.
+    """
+    folder = folder or new_work_dir(spark, "gated_vitals")
+    lay = layers(spark, root)
+    vitals = lay.feed("patient_vitals")
+    report = _store(spark, folder, "null_rate_report", "silver", vitals, checks.vitals_null_rate_report(vitals))
+    enforce_null_limits(report)
+    _store(spark, folder, "silver_vitals", "silver", lay.bronze_vitals, lay.silver_vitals)
+    return report
 
 
 def duplicate_rate_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -269,26 +288,39 @@ def dedup_ignoring_lineage(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Validated silver ---------------------------------------------------------
+# Each job replaces its stored table under ``folder`` (a fresh shared folder by
+# default), logs the row counts before and after, and returns the table.
+
+
+def _store(
+    spark: SparkSession, folder: str | None, table: str, stage: str, source: DataFrame, rows: DataFrame
+) -> DataFrame:
+    return refresh.replace_table(spark, folder or new_work_dir(spark, "tables"), table, stage, source, rows, _adhoc_at())
 
 
-def validated_hospital(spark: SparkSession, root: str) -> DataFrame:
-    return validated.validated_hospital(layers(spark, root).bronze_hospital)
+def validated_hospital(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    bronze_rows = layers(spark, root).bronze_hospital
+    return _store(spark, folder, "validated_hospital", "silver", bronze_rows, validated.validated_hospital(bronze_rows))
 
 
-def validated_demographics(spark: SparkSession, root: str) -> DataFrame:
-    return validated.validated_demographics(layers(spark, root).bronze_demographics)
+def validated_demographics(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    bronze_rows = layers(spark, root).bronze_demographics
+    return _store(spark, folder, "validated_demographics", "silver", bronze_rows, validated.validated_demographics(bronze_rows))
 
 
-def validated_diagnosis(spark: SparkSession, root: str) -> DataFrame:
-    return validated.validated_diagnosis(layers(spark, root).bronze_diagnosis)
+def validated_diagnosis(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    bronze_rows = layers(spark, root).bronze_diagnosis
+    return _store(spark, folder, "validated_diagnosis", "silver", bronze_rows, validated.validated_diagnosis(bronze_rows))
 
 
-def validated_lab(spark: SparkSession, root: str) -> DataFrame:
-    return validated.validated_lab(layers(spark, root).bronze_lab)
+def validated_lab(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    bronze_rows = layers(spark, root).bronze_lab
+    return _store(spark, folder, "validated_lab", "silver", bronze_rows, validated.validated_lab(bronze_rows))
 
 
-def validated_vitals(spark: SparkSession, root: str) -> DataFrame:
-    return validated.validated_vitals(layers(spark, root).bronze_vitals)
+def validated_vitals(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    bronze_rows = layers(spark, root).bronze_vitals
+    return _store(spark, folder, "validated_vitals", "silver", bronze_rows, validated.validated_vitals(bronze_rows))
 
 
 # History ------------------------------------------------------------------
@@ -355,12 +387,18 @@ def audit_tables(spark: SparkSession, root: str, folder: str | None = None) -> D
 # Landing ------------------------------------------------------------------
 
 
-def land_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Uploaded demographics CSV lines parsed into one text row per well-formed data line."""
-    landed, _ = csv_landing.land_csv_lines(
-        layers(spark, root).feed("landing_csv"), csv_landing.DEMOGRAPHICS_COLUMNS, "/patient_demographics/"
-    )
-    return landed
+def land_csv(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store the uploaded demographics and hospital CSV lines as tables under ``folder``; returns the demographics.
+
+    Each well-formed data line is one row of text. Lines with another number of fields go
+    to ``<table>_quarantine``.
+    """
+    folder = folder or new_work_dir(spark, "uploads")
+    lines = layers(spark, root).feed("landing_csv")
+    uploads = {"patient_demographics": csv_landing.DEMOGRAPHICS_COLUMNS, "hospital_info": csv_landing.HOSPITAL_COLUMNS}
+    for table, columns in uploads.items():
+        csv_landing.write_landed(*csv_landing.land_csv_lines(lines, columns, f"/{table}/"), folder, table)
+    return spark.read.parquet(f"{folder}/patient_demographics")
 
 
 # Streaming ----------------------------------------------------------------

@@ -127,16 +127,12 @@ def null_rate_report(df: DataFrame, limits: Mapping[str, NullLimit]) -> DataFram
     return rates.select(F.inline(rows))
 
 
-def enforce_null_limits(df: DataFrame, limits: Mapping[str, NullLimit]) -> list:
-    """Compute the NULL-rate report and raise :class:`QualityGateError` on a critical breach.
-
-    Returns the report rows (a handful, one per limited column) otherwise.
-    """
-    report = null_rate_report(df, limits).collect()
-    bad = [r.column_name for r in report if r.breached and r.critical]
+def enforce_null_limits(report: DataFrame) -> None:
+    """Raise :class:`QualityGateError` if a NULL-rate report holds a critical breach."""
+    rows = report.collect()  # one per limited column
+    bad = [r.column_name for r in rows if r.breached and r.critical]
     if bad:
-        raise QualityGateError(f"critical NULL-rate limit breached for {', '.join(bad)}", report)
-    return report
+        raise QualityGateError(f"critical NULL-rate limit breached for {', '.join(bad)}", rows)
 
 
 def duplicate_rate_report(df: DataFrame, key: str | None, max_rate: float, label: str | None = None) -> DataFrame:
@@ -144,24 +140,25 @@ def duplicate_rate_report(df: DataFrame, key: str | None, max_rate: float, label
 
     ``rows`` counts every row; ``duplicate_rows`` is rows minus distinct rows over
     all columns; ``repeated_key_rows`` is non-NULL-key rows minus distinct
-    non-NULL keys. Distinct counts run as shuffled aggregations, never on one task.
+    non-NULL keys (NULL without ``key``). The table is read once: identical rows are
+    counted together, and all figures follow from these counts.
     """
-    rows = df.agg(F.count(F.lit(1)).alias("rows"))
-    distinct_rows = df.dropDuplicates().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    out = rows.select("rows", distinct_rows.select("distinct_rows").scalar().alias("distinct_rows"))
-    if key is not None:
-        keyed = df.filter(F.col(key).isNotNull())
-        key_rows = keyed.agg(F.count(F.lit(1))).scalar()
-        distinct_keys = keyed.select(key).distinct().agg(F.count(F.lit(1))).scalar()
-        out = out.withColumn("repeated_key_rows", key_rows - distinct_keys)
-    else:
-        out = out.withColumn("repeated_key_rows", F.lit(None).cast("long"))
-    out = out.select(
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    by_key = copies.groupBy((F.col(key) if key is not None else F.lit(None)).alias("_key")).agg(
+        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
+    )
+    keyed_rows = F.sum(F.when(F.col("_key").isNotNull(), F.col("_rows")).otherwise(0))
+    repeated = F.coalesce(keyed_rows - F.count("_key"), F.lit(0)) if key is not None else F.lit(None)
+    out = by_key.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.col("_rows") - F.col("_distinct")), F.lit(0)).cast("long").alias("duplicate_rows"),
+        repeated.cast("long").alias("repeated_key_rows"),
+    ).select(
         *([F.lit(label).alias("feed")] if label is not None else []),
-        F.col("rows"),
-        (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows"),
-        F.when(F.col("rows") > 0, (F.col("rows") - F.col("distinct_rows")) / F.col("rows")).alias("duplicate_rate"),
-        F.col("repeated_key_rows"),
+        "rows",
+        "duplicate_rows",
+        F.when(F.col("rows") > 0, F.col("duplicate_rows") / F.col("rows")).alias("duplicate_rate"),
+        "repeated_key_rows",
     )
     return out.withColumn("breached", F.coalesce(F.col("duplicate_rate") > F.lit(float(max_rate)), F.lit(False)))
 

@@ -248,6 +248,28 @@ def run_refresh(
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def replace_table(
+    spark: SparkSession, folder: str, table: str, stage: str, source: DataFrame, rows: DataFrame, at: dt.datetime
+) -> DataFrame:
+    """Make ``rows`` the whole content of the stored ``table``, whatever rows and columns it had.
+
+    The table lives in its own :class:`TableStore` under ``folder``. Readers see the old
+    content until the new one is complete. The store's run log gets the row counts of
+    ``source`` and of the table. Returns the stored table.
+    """
+    store = TableStore(spark, f"{folder}/{table}")
+    at = _utc(at)
+    key, trace_id = run_key(at), uuid.uuid4().hex
+    path = store.attempt_path(table, key, trace_id)
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows.write.parquet(path)
+    ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    counts = source.count(), spark.read.parquet(path).count()
+    store.publish(key, trace_id, {table: path})
+    store.append_log([(trace_id, at.date(), stage, table, started, ended, *counts, "SUCCESS", None)])
+    return store.current(table)
+
+
 def audit_tables(store: TableStore) -> DataFrame:
     """The seven post-refresh checks on the published tables, one row each."""
     spark = store.spark
