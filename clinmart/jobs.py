@@ -9,13 +9,14 @@ cluster's shared folder (see :func:`clinmart.session.new_work_dir`).
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinmart.functions import name_or_unknown, parse_utc_timestamp
-from clinmart.operators.quality import enforce_null_limits
+from clinmart.operators.quality import QualityGateError, enforce_null_limits
 from clinmart.plans import (
     advanced,
     analytics,
@@ -255,19 +256,25 @@ def null_out_of_range_vitals(spark: SparkSession, root: str) -> DataFrame:
     return checks.null_out_of_range_vitals(layers(spark, root).feed("patient_vitals"))
 
 
-def null_rate_gate(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def load_gated_vitals(spark: SparkSession, root: str, folder: str) -> None:
     """Store the NULL-rate report, then replace ``silver_vitals`` under ``folder`` unless a critical limit is breached.
 
     A breach raises :class:`clinmart.operators.quality.QualityGateError`; the stored report and
     the previous silver table stay readable.
     """
-    folder = folder or new_work_dir(spark, "gated_vitals")
     lay = layers(spark, root)
     vitals = lay.feed("patient_vitals")
     report = _store(spark, folder, "null_rate_report", "silver", vitals, checks.vitals_null_rate_report(vitals))
     enforce_null_limits(report)
     _store(spark, folder, "silver_vitals", "silver", lay.bronze_vitals, lay.silver_vitals)
-    return report
+
+
+def null_rate_gate(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Run :func:`load_gated_vitals` and return its stored report, which also tells of a load that was held back."""
+    folder = folder or new_work_dir(spark, "gated_vitals")
+    with suppress(QualityGateError):
+        load_gated_vitals(spark, root, folder)
+    return refresh.TableStore(spark, f"{folder}/null_rate_report").current("null_rate_report")
 
 
 def duplicate_rate_gate(spark: SparkSession, root: str) -> DataFrame:

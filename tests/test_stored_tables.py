@@ -46,10 +46,11 @@ def test_breach_keeps_silver_and_report(spark, sf001, tmp_path):
         str(tmp_path / "patient_vitals.parquet")
     )
     with pytest.raises(QualityGateError):
-        jobs.null_rate_gate(spark, str(tmp_path), folder)
+        jobs.load_gated_vitals(spark, str(tmp_path), folder)
     assert silver.current("silver_vitals").count() == before
     report = TableStore(spark, f"{folder}/null_rate_report").current("null_rate_report").first()
     assert (report.null_rate, report.breached) == (1.0, True)
+    assert jobs.null_rate_gate(spark, str(tmp_path), folder).first() == report
 
 
 def test_error_logs_are_one_table_per_feed(spark, sf001):
