@@ -1,8 +1,13 @@
 import random
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Row
+
+from clinmart.llm import decontamination
 from clinmart.llm.decontamination import common_share, find_contamination
+from clinmart.llm.words import split_words
 from tests.llm.corpus import prose
-import numpy as np
 
 
 def test_finds_copies_and_rewordings_and_nothing_else(spark):
@@ -35,3 +40,16 @@ def test_odd_rows(spark):
     assert [(r.doc_id, r.item_id) for r in find_contamination(docs, items).collect()] == [(None, 1)]
     assert find_contamination(docs.limit(0), items).count() == 0
     assert find_contamination(docs, items.limit(0)).count() == 0
+
+
+def test_the_quick_bound_is_never_below_the_common_share():
+    rng = np.random.default_rng(5)
+    rows = [Row(item_id=i, text=" ".join(f"w{x}" for x in rng.integers(0, 90, size))) for i, size in enumerate((3, 40, 64, 65, 200))]
+    items = decontamination._items(rows)
+    text = split_words(pa.array([" ".join(f"w{x}" for x in rng.integers(0, 120, 900))])).hashes
+    low = np.arange(0, 900, 37)
+    for item, own in enumerate(items.words):
+        high = np.minimum(low + decontamination.PASSAGE + len(own), len(text))
+        bound = decontamination._reach(items, item, items.columns(text), low, high)
+        exact = [decontamination.common_share(own, text[a:b]) for a, b in zip(low, high)]
+        assert (bound >= np.array(exact) - 1e-12).all() and bound.max() <= 1
