@@ -5,9 +5,12 @@
 2. A class's sketch holds the ``SKETCH`` smallest hashes among the rarer half of its
    shingles. How common a shingle is comes from a table of counts over all
    documents with a fixed number of cells, so all documents agree on the order.
-   Two sets with similarity 0.8 keep at least 0.6 in the rarer halves, so
-   they share no retained value with a chance below 1e-9.
-3. Inverted lists of the retained values give the candidates. Every list compares its
+   Two sets with similarity 0.8 keep at least 0.6 in the rarer halves.
+3. Inverted lists of neighbouring retained values give the candidates. Unrelated texts often
+   share one common shingle, but seldom two that are neighbours in both sketches, so lists
+   stay short. Similar texts share no such pair with a chance below 1e-4 in the worst case,
+   when all their differences are rare shingles. Short sets list their rarest fifth and one more
+   instead: sets of similarity 0.8 always share one of these. Every list compares its
    members with one leader, so a group of n near copies costs about n comparisons.
    The union of two sketches first estimates the similarity and drops pairs far below
    the threshold; the others are compared on the full shingle sets of both texts.
@@ -36,9 +39,11 @@ LEAST_ESTIMATE = 1 / 4
 #: The same for pairs of a leader and a member, whose comparison also serves others: it must
 #: find all pairs of similarity 0.6, whose expected share is a third at least.
 LEAST_RELATED = 1 / 16
-#: Sets of similarity 0.8 differ in about 19 of 128 signs, and in more than this with a chance near 1e-7.
-MOST_SIGNS = 42
 CELL_BITS = 18
+#: Pairs whose smaller set has at most so many shingles meet in lists of their rarest shingles, others in lists of neighbours.
+SHORT_SET = 64
+#: Members of one list that are compared with the whole list in one task.
+BLOCK = 200
 #: Up to so many pairs, their ids (16 MB at most) are sent to every task; more are joined by a shuffle.
 FEW_PAIRS = 1_000_000
 
@@ -58,15 +63,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     levels = _commonness(texts, shingle_words)
     folder = new_work_dir(spark, "near_duplicates")
-    _sketches(texts, shingle_words, levels).write.parquet(f"{folder}/sketches")
+    _sketches(texts, shingle_words, similarity_percent, levels).write.parquet(f"{folder}/sketches")
     sketched = spark.read.parquet(f"{folder}/sketches")
 
     named = sketched.where("n > 0 AND doc_id IS NOT NULL")
-    classes = named.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "n", "sketch", "signs_a", "signs_b")).alias("c")).select("set_a", "set_b", "c.*")
+    classes = named.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "n", "sketch", "keys")).alias("c")).select("set_a", "set_b", "c.*")
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
-    postings = classes.select(F.explode("sketch").alias("value"), "doc_id", "n")
+    postings = classes.select(F.explode("keys").alias("value"), "doc_id", "n")
     shared = postings.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
     postings.join(shared, "value").write.parquet(f"{folder}/shared_postings")
     _with_leaders(spark.read.parquet(f"{folder}/shared_postings")).write.parquet(f"{folder}/postings")
@@ -119,44 +124,44 @@ def _cell(values: np.ndarray) -> np.ndarray:
     return (values >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
-def _sketches(texts: DataFrame, width: int, levels: np.ndarray) -> DataFrame:
-    """Per document: size of its shingle set, a 128-bit fingerprint of the set, and its sketch."""
+def _sketches(texts: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
+    """Per document: size of its shingle set, a 128-bit fingerprint of the set, its sketch, and the lists it is in."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 values, first = shingle_sets(split_words(part.column("text"), lower=True), width)
                 again, rarity = mix(values), levels[_cell(values)]
-                sizes, prints, kept, signs = np.diff(first), [], [], []
+                sizes, prints, kept, keys = np.diff(first), [], [], []
                 for a, b in zip(first[:-1], first[1:]):
                     own = again[a:b]
                     prints.append((own.sum(dtype=np.uint64), (own * own).sum(dtype=np.uint64)))
-                    signs.append(_signs(own))
-                    take = max(min(b - a, SKETCH), (b - a) // 2)
-                    if take < b - a:
-                        own = own[np.lexsort((own, rarity[a:b]))[:take]]
-                    kept.append(signed(np.sort(own)[:SKETCH]))
+                    own = own[np.lexsort((own, rarity[a:b]))]
+                    least = np.sort(signed(own[: max(SKETCH, len(own) // 2)]))[:SKETCH]
+                    kept.append(least)
+                    keys.append(_list_keys(signed(own), least, percent))
                 prints = signed(np.array(prints, np.uint64).reshape(-1, 2))
-                offsets = np.r_[0, np.cumsum([len(x) for x in kept])].astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(kept)))
-                signs = np.array(signs, np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(sizes.astype(np.int64)), pa.array(prints[:, 0].copy()), pa.array(prints[:, 1].copy()), lists]
-                    + [pa.array(signs[:, i].copy()) for i in (0, 1)],
-                    ["doc_id", "n", "set_a", "set_b", "sketch", "signs_a", "signs_b"],
+                    [part.column("doc_id"), pa.array(sizes.astype(np.int64)), pa.array(prints[:, 0].copy()), pa.array(prints[:, 1].copy()), _lists(kept), _lists(keys)],
+                    ["doc_id", "n", "set_a", "set_b", "sketch", "keys"],
                 )
 
-    return texts.mapInArrow(sketch, "doc_id long, n long, set_a long, set_b long, sketch array<long>, signs_a long, signs_b long")
+    return texts.mapInArrow(sketch, "doc_id long, n long, set_a long, set_b long, sketch array<long>, keys array<long>")
 
 
-def _signs(values: np.ndarray) -> np.ndarray:
-    """128 bits, each the majority of that bit over all shingles: similar sets differ in few of them."""
-    half = np.zeros(128)
-    for at in range(0, len(values), 1 << 14):
-        own = values[at : at + (1 << 14)]
-        bits = np.unpackbits(np.column_stack([own, mix(own)]).view(np.uint8), axis=None).reshape(len(own), 128)
-        half += bits.sum(axis=0, dtype=np.int64) - len(own) / 2
-    return np.packbits(half > 0).view(np.int64)
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.r_[0, np.cumsum([len(x) for x in arrays])].astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(arrays)))
+
+
+def _list_keys(rarest_first: np.ndarray, sketch: np.ndarray, percent: int) -> np.ndarray:
+    """The inverted lists that a set is in. Sizes between both kinds are in both, so all similar sizes meet."""
+    n, keys = len(rarest_first), []
+    if n * percent <= SHORT_SET * 100:
+        keys.append(rarest_first[: n - -(-n * percent // 100) + 1] if n else rarest_first)
+    if n > SHORT_SET:
+        keys.append(signed(mix(sketch[:-1].view(np.uint64)) + sketch[1:].view(np.uint64)))
+    return np.concatenate(keys)
 
 
 def _similar_sizes(a: str, b: str, percent: int) -> Column:
@@ -277,18 +282,20 @@ def _remaining_pairs(postings: DataFrame, classes: DataFrame, compared: DataFram
     settled = compared.where("linked").select(F.col("a").alias("leader"), F.col("b").alias("doc_id"))
     members = postings.where("doc_id <> leader").join(settled, ["leader", "doc_id"], "left_anti")
     members = _labelled(members, component, "doc_id")
-    # A similar pair shares eight or more values, so half of the lists are enough.
-    members = members.where("pmod(value, 2) = 0")
-    open_lists = members.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = members.join(open_lists.select("value"), "value").join(classes.select("doc_id", "sketch", "signs_a", "signs_b"), "doc_id").join(leaders, "doc_id", "left")
+    open_lists = members.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")).where("low < high")
+    open_lists = open_lists.select("value", F.ceil(F.col("size") / BLOCK).alias("blocks"))
+    members = members.join(open_lists, "value").join(classes.select("doc_id", "sketch"), "doc_id").join(leaders, "doc_id", "left")
     members = members.withColumn("leaders", F.coalesce("leaders", F.array().cast("array<long>")))
     condition = (
         (F.col("m.value") == F.col("l.value"))
+        & (F.col("m.block") == F.col("l.block"))
         & (F.col("m.doc_id") < F.col("l.doc_id"))
         & (F.col("m.component") != F.col("l.component"))
         & _similar_sizes("m", "l", percent)
-        & (F.bit_count(F.col("m.signs_a").bitwiseXOR(F.col("l.signs_a"))) + F.bit_count(F.col("m.signs_b").bitwiseXOR(F.col("l.signs_b"))) <= MOST_SIGNS)
         & ~F.arrays_overlap("m.leaders", "l.leaders")
         & _similar_sketches("m", "l", LEAST_ESTIMATE)
     )
-    return members.alias("m").join(members.alias("l"), condition).select(F.col("m.doc_id").alias("a"), F.col("l.doc_id").alias("b")).distinct()
+    # Long lists are split: each member goes to one block, and meets the whole list there.
+    one = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    every = members.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return one.alias("m").join(every.alias("l"), condition).select(F.col("m.doc_id").alias("a"), F.col("l.doc_id").alias("b")).distinct()
