@@ -41,6 +41,28 @@ def test_incremental_merge_skips_processed_files(spark, sf001):
     assert merge.stored().select(*content).distinct().count() == len(once)
 
 
+def test_incremental_merge_by_halves_equals_one_load(spark, sf001):
+    feed = jobs.layers(spark, sf001).feed("patient_vitals")
+    middle = feed.select(F.expr("percentile_approx(landed_at, 0.5)")).first()[0]
+    merge = incremental.VitalsIncrementalMerge(spark, new_work_dir(spark, "test_incremental_halves"))
+    merge.process(feed.limit(0))
+    assert merge.stored().count() == 0
+    merge.process(feed.filter(F.col("landed_at") <= middle))
+    merge.process(feed)
+    assert _rows(merge.stored()) == _rows(jobs.incremental_silver_merge(spark, sf001))
+
+
+def test_incremental_merge_reads_only_the_delivered_days(spark, sf001):
+    merge = incremental.VitalsIncrementalMerge(spark, new_work_dir(spark, "test_incremental_days"))
+    merge.process(jobs.layers(spark, sf001).feed("patient_vitals"))
+    day = merge.stored().filter("record_date LIKE '2024-%'").select(F.min("record_date")).first()[0]
+    delivered = merge.stored().filter(F.col("record_date") == day)
+    same_day = merge.stored_on_days_of(delivered)
+    assert _rows(same_day.drop("record_day")) == _rows(merge.stored().filter(F.expr(incremental.RECORD_DAY) == F.lit(day).cast("date")))
+    plan = same_day._jdf.queryExecution().executedPlan().toString()
+    assert "record_day" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_full_refresh_is_repeatable(spark, sf001):
     assert _rows(jobs.full_refresh(spark, sf001)) == _rows(jobs.full_refresh(spark, sf001))
 
