@@ -3,7 +3,10 @@
 Token counts are summed for each cell of source, language and topic. Their weights are
 raked: scaled in turn so that each of the three marginals meets its targets, until none is
 off by more than ``TOLERANCE``. The quotient of fitted and present weight, scaled so that
-no cell needs more than all its documents, is the cell's chance of keeping a document.
+no large cell needs more than all its documents, is the cell's chance of keeping a document.
+
+A small cell that can't fill its weight is kept whole, and the others are raked again to make up
+for it. So a handful of documents of a new source never decides how much of the rest is kept.
 """
 
 from __future__ import annotations
@@ -14,9 +17,13 @@ from pyspark.sql import functions as F
 from clinmart.session import ensure_checkpoint_dir
 
 AXES = ("source", "lang", "topic")
-SWEEPS_PER_CHECK = 6
-MOST_CHECKS = 5
+SWEEPS_PER_CHECK = 3
+MOST_CHECKS = 10
 TOLERANCE = 1e-3
+#: Cells below this share of the largest cell's tokens don't limit the size of the mix.
+SMALL = 0.01
+#: So many cells are raked by one task; more are dealt out anew for every marginal.
+ONE_TASK = 200_000
 
 
 def text_form(text: str = "text") -> Column:
@@ -36,7 +43,8 @@ def mix_to_targets(docs: DataFrame, topic: Column, flatten: dict[str, float], se
 
     ``topic`` is a column expression over ``docs``. The target share of a value is its present
     share to the power ``flatten[axis]``, scaled to a sum of 1: 1 keeps the present shares, 0
-    makes all values equal. Tokens are words. Reads ``doc_id``, ``text``, ``source`` and ``lang`` and ignores
+    makes all values equal. A value whose documents, all kept, are too few for its target stays below it, and
+    the others share the rest by their targets. Tokens are words. Reads ``doc_id``, ``text``, ``source`` and ``lang`` and ignores
     other columns. Returns one row per input row: ``doc_id``, ``source``, ``lang``, ``topic``, ``tokens``,
     ``probability`` (at most 1) and ``chosen``. The choice depends on seed and doc_id alone, so
     repeated rows share it. Null source, language or topic is a value like any other. Texts that
@@ -52,9 +60,7 @@ def mix_to_targets(docs: DataFrame, topic: Column, flatten: dict[str, float], se
     ensure_checkpoint_dir(docs.sparkSession)
     rows = rows.checkpoint()
     cells = rows.groupBy(*AXES).agg(F.sum("tokens").alias("present")).where("present > 0")
-    fitted = _raked(_with_targets(cells, flatten))
-    scale = fitted.agg(F.max(F.col("weight") / F.col("present"))).first()[0] or 1.0
-    rates = fitted.select(*AXES, (F.col("weight") / F.col("present") / F.lit(scale)).alias("rate"))
+    rates = _raked(_with_targets(cells, flatten)).select(*AXES, F.least(F.col("weight") / F.col("most"), F.lit(1.0)).alias("rate"))
     draw = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
     chosen = rows.join(rates, list(AXES), "left").withColumn("probability", F.coalesce("rate", F.lit(1.0)))
     plain = [F.when(F.col(a) != "\u0000", F.col(a)).alias(a) for a in AXES]
@@ -72,15 +78,40 @@ def _with_targets(cells: DataFrame, flatten: dict[str, float]) -> DataFrame:
 
 
 def _raked(cells: DataFrame) -> DataFrame:
-    """Scale the weights to one marginal after the other until all are met."""
-    cells = cells.checkpoint()
+    """Scale the weights to one marginal after the other until all are met.
+
+    ``most`` is a cell's weight with all its documents. Cells with a higher ``weight`` count as ``most``.
+    """
+    cells = cells.withColumn("most", F.lit(float("inf"))).checkpoint()
+    count, largest = cells.agg(F.count("*"), F.coalesce(F.max("present"), F.lit(0))).first()
+    full = F.col("weight") >= F.col("most")
+    if count <= ONE_TASK:
+        cells = cells.coalesce(1)
+    left = dict.fromkeys(AXES, 1.0)
     for _ in range(MOST_CHECKS):
         for _ in range(SWEEPS_PER_CHECK):
             for axis in AXES:
-                cells = cells.withColumn("weight", F.col("weight") * F.col(f"{axis}_target") / F.sum("weight").over(Window.partitionBy(axis)))
+                value = Window.partitionBy(axis)
+                free = F.sum(F.when(~full, F.col("weight"))).over(value)
+                room = F.col(f"{axis}_target") * left[axis] - F.coalesce(F.sum(F.when(full, F.col("most"))).over(value), F.lit(0.0))
+                cells = cells.withColumn("weight", F.col("weight") * F.when((free > 0) & (room > 0), room / free).otherwise(1.0))
         cells = cells.checkpoint()
-        off = [cells.groupBy(a).agg(F.abs(F.sum("weight") / F.first(f"{a}_target") - 1).alias("off")) for a in AXES]
-        worst = off[0].union(off[1]).union(off[2]).agg(F.max("off")).first()[0]
-        if worst is None or worst < TOLERANCE:
+        if count <= ONE_TASK:
+            cells = cells.coalesce(1)
+        scale = cells.where(F.col("present") >= SMALL * largest).agg(F.max(F.col("weight") / F.col("present"))).first()[0]
+        if scale is None:
+            break
+        cells = cells.withColumn("most", F.col("present") * F.lit(scale * (1 + 1e-9)))
+        values = [
+            cells.groupBy(a).agg(F.sum(F.least("weight", "most")).alias("sum"), F.first(f"{a}_target").alias("target"), F.every(full).alias("short")).select(F.lit(a).alias("axis"), "sum", "target", "short")
+            for a in AXES
+        ]
+        sums = values[0].union(values[1]).union(values[2])
+        kept = F.sum(F.when(F.col("short"), F.col("sum")).otherwise(0.0))
+        wanted = F.sum(F.when(~F.col("short"), F.col("target")).otherwise(0.0))
+        ratio = F.when(~F.col("short"), F.col("sum") / F.col("target"))
+        found = sums.groupBy("axis").agg(kept.alias("kept"), wanted.alias("wanted"), F.min(ratio).alias("low"), F.max(ratio).alias("high")).collect()
+        left = {r.axis: (1 - r.kept) / r.wanted if r.wanted else 1.0 for r in found}
+        if all(r.low is None or max(r.high / left[r.axis] - 1, 1 - r.low / left[r.axis]) < TOLERANCE for r in found):
             break
     return cells

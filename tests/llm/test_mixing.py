@@ -28,3 +28,14 @@ def test_odd_rows(spark):
     flatten = {"source": 0.5, "lang": 0.5, "topic": 0.5}
     assert [r.tokens for r in mix_to_targets(docs, F.lit("t"), flatten).collect()] == [0, 0, 0]
     assert mix_to_targets(docs.limit(0), F.lit("t"), flatten).count() == 0
+
+
+def test_a_tiny_source_does_not_lower_the_rates_of_others(spark):
+    rows = [(i, "a b c d " * 50, f"s{min(i % 10, 3)}", "en" if i % 3 else "es") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    new = spark.createDataFrame([(-1, "a b", "new", "en"), (-2, "a b", "s3", "xx")], docs.schema)
+    flatten = {"source": 0.5, "lang": 0.5, "topic": 0.5}
+    before = {r.doc_id: r.probability for r in mix_to_targets(docs, F.lit("t"), flatten).collect()}
+    after = {r.doc_id: r.probability for r in mix_to_targets(docs.union(new), F.lit("t"), flatten).collect()}
+    assert after.pop(-1) == after.pop(-2) == 1
+    assert after == pytest.approx(before, rel=0.02)
