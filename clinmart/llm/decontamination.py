@@ -6,9 +6,11 @@
 2. A randomised singular value decomposition of the passage matrix A gives the latent space:
    every task multiplies its passages with the same random directions and sends back only
    A'(A R), which has one row per vocabulary word. Its orthonormal basis spans the space.
-3. Items and passages with a high cosine in that space are candidates.
+3. Items and passages with a high cosine in that space are candidates, and so are those that
+   share a run of ``RUN`` words: the space is too small to place every short item well.
 4. Each candidate is checked on its words: the longest common subsequence must cover
-   most of the item, or much of it and also the item's answer, which is its last sentence.
+   most of the item, or, where the cosine is high, much of it and also the item's answer, which
+   is its last sentence.
 """
 
 from __future__ import annotations
@@ -22,11 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinmart.llm.words import slices, split_words
+from clinmart.llm.words import Words, mix, slices, split_words
 
 STEP = 16
 PASSAGE = 2 * STEP
-RANK = 96
+#: Dimensions of the latent space: so many, and one more for every so many items.
+RANK, ITEMS_PER_RANK = 96, 50
+#: Where a fifth of an item's words is replaced, a run of three is left in items of six words or more.
+RUN = 3
 COMMON_SHARE = 0.02
 LEAST_KNOWN = 8
 LEAST_COSINE = 0.45
@@ -107,6 +112,12 @@ class _Blocks:
     #: Blocks that end a text: no passage begins there.
     last: np.ndarray
 
+    def passage_at(self, words: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """The passage that holds each word, given the words' texts."""
+        start = np.searchsorted(self.text, text)
+        block = start + (words - self.begin[start]) // STEP
+        return block - self.last[block]
+
     def passages(self, table: np.ndarray) -> np.ndarray:
         """For each block's passage, the sum of the table's rows for its words."""
         table = np.vstack([table, np.zeros((1, table.shape[1]), table.dtype)])
@@ -160,7 +171,7 @@ def _with_weights(texts: DataFrame, items: _Items) -> _Items:
 def _with_basis(texts: DataFrame, items: _Items) -> _Items:
     """One step of randomised subspace iteration over the passages of all documents."""
     size = len(items.vocabulary)
-    rank = min(RANK, size)
+    rank = min(RANK + len(items.ids) // ITEMS_PER_RANK, size)
     random = np.random.default_rng(11).standard_normal((size, rank)).astype(np.float32) * items.weights[:, None]
     weighty = np.r_[items.weights > 0, False]
 
@@ -217,12 +228,38 @@ def _reach(items: _Items, item: int, at: np.ndarray, low: np.ndarray, high: np.n
     return found / len(own)
 
 
+def _item_runs(items: _Items, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every run of ``RUN`` words inside one item, and where it begins among all items' words."""
+    words = np.concatenate(items.words)
+    at = np.concatenate([np.arange(a, max(a, b - RUN + 1)) for a, b in zip(starts[:-1], starts[1:])]).astype(np.int64)
+    run = np.zeros(len(at), np.uint64)
+    for k in range(RUN):
+        run = mix(run + words[at + k])
+    return run, at
+
+
 def _search(texts: DataFrame, items: _Items) -> DataFrame:
     size = len(items.vocabulary)
     starts = np.r_[0, np.cumsum([len(x) for x in items.words])]
     blocks = _blocks(items.columns(np.concatenate(items.words)), starts, size)
     targets, of_item = _unit(blocks.passages(items.basis))[~blocks.last], blocks.text[~blocks.last]
     lengths = np.diff(starts)
+    run, run_at = _item_runs(items, starts)
+    place = blocks.passage_at(run_at, np.searchsorted(starts, run_at, "right") - 1)
+    run, run_target = np.unique(np.stack([run, (np.cumsum(~blocks.last) - 1)[place].astype(np.uint64)]), axis=1)
+    run_target = run_target.astype(np.int64)
+
+    def shared_runs(words: Words, blocks: _Blocks, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Passages and targets that share a run of words, ordered by passage."""
+        known = np.flatnonzero((at[: 1 - RUN] >= 0) & (at[RUN - 1 :] >= 0)) if len(at) >= RUN else np.zeros(0, np.int64)
+        own = np.zeros(len(known), np.uint64)
+        for k in range(RUN):
+            own = mix(own + words.hashes[known + k])
+        low, high = np.searchsorted(run, own, "left"), np.searchsorted(run, own, "right")
+        text = np.searchsorted(words.first, known, "right") - 1
+        many = np.where(known + RUN <= words.first[text + 1], high - low, 0)
+        target = run_target[np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())]
+        return np.repeat(blocks.passage_at(known, text), many), target
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,26 +268,38 @@ def _search(texts: DataFrame, items: _Items) -> DataFrame:
                 at = items.columns(words.hashes)
                 blocks = _blocks(at, words.first, size)
                 passages = _unit(blocks.passages(items.basis))
-                used = np.flatnonzero(passages.any(axis=1))
+                run_passage, same_run = shared_runs(words, blocks, at)
+                some = passages.any(axis=1)
+                some[run_passage] = True
+                used = np.flatnonzero(some)
                 best: dict[tuple[int, int], tuple] = {}
                 for i in range(0, len(used), 4096):
                     own = used[i : i + 4096]
                     cosine = passages[own] @ targets.T
-                    near, target = np.nonzero(cosine >= LEAST_COSINE)
+                    candidate = cosine >= LEAST_COSINE
+                    a, b = np.searchsorted(run_passage, [own[0], own[-1] + 1])
+                    candidate[np.searchsorted(own, run_passage[a:b]), same_run[a:b]] = True
+                    near, target = np.nonzero(candidate)
                     text, item, begin = blocks.text[own[near]], of_item[target], blocks.begin[own[near]]
                     low = np.maximum(words.first[text], begin - lengths[item])
                     high = np.minimum(words.first[text + 1], begin + PASSAGE + lengths[item])
+                    # Common words alone can make up half of an item, so without a near meaning only a close copy counts.
+                    least = np.where(cosine[near, target] >= LEAST_COSINE, REWORDED, COPIED)
                     possible = np.zeros(len(near), bool)
                     order = np.argsort(item, kind="stable")
                     for same in np.split(order, np.flatnonzero(np.diff(item[order])) + 1):
                         if len(same):
-                            possible[same] = _reach(items, item[same[0]], at, low[same], high[same]) >= REWORDED
+                            possible[same] = _reach(items, item[same[0]], at, low[same], high[same]) >= least[same]
                     for c in np.flatnonzero(possible).tolist():
                         pair = int(text[c]), int(item[c])
                         if best.get(pair, (0,))[0] < COPIED:
                             span = words.hashes[low[c] : high[c]]
                             common = common_share(items.words[pair[1]], span)
-                            answered = common_share(items.answers[pair[1]], span) if common >= REWORDED else 0.0
+                            if common >= COPIED == least[c]:
+                                common = close_share(items.words[pair[1]], span)
+                            if common < least[c]:
+                                continue
+                            answered = common_share(items.answers[pair[1]], span)
                             place = int(begin[c] - words.first[pair[0]])
                             best[pair] = max(best.get(pair, (0,)), (common, answered, float(cosine[near[c], target[c]]), place))
                 proven = [(k, v) for k, v in best.items() if v[0] >= COPIED or (v[0] >= REWORDED and v[1] >= ANSWERED)]
@@ -275,3 +324,10 @@ def common_share(item: np.ndarray, text: np.ndarray) -> float:
             both = row & hit
             row = ((row + both) | (row - both)) & full
     return (len(item) - row.bit_count()) / len(item) if len(item) else 0.0
+
+
+def close_share(item: np.ndarray, text: np.ndarray) -> float:
+    """The highest common share of the item with a stretch of the text that is hardly longer than the item."""
+    width = len(item) * 5 // 4
+    end = max(0, len(text) - width)
+    return max(common_share(item, text[i : i + width]) for i in (*range(0, end, max(1, len(item) // 8)), end))

@@ -53,3 +53,12 @@ def test_the_quick_bound_is_never_below_the_common_share():
         bound = decontamination._reach(items, item, items.columns(text), low, high)
         exact = [decontamination.common_share(own, text[a:b]) for a, b in zip(low, high)]
         assert (bound >= np.array(exact) - 1e-12).all() and bound.max() <= 1
+
+
+def test_short_copies_are_found_whatever_their_cosine(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "LEAST_COSINE", 2.0)
+    rng = random.Random(8)
+    items = [(i, " ".join(prose(rng, 6 + i % 15))) for i in range(200)]
+    rows = [(i, " ".join([*prose(rng, rng.randrange(90)), text, *prose(rng, rng.randrange(90))])) for i, text in items]
+    got = find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(i, i) for i, _ in items} <= {(r.doc_id, r.item_id) for r in got.collect()}
