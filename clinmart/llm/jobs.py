@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinmart.llm.decontamination import find_contamination
+from clinmart.llm.exact_duplicates import exact_duplicates
 from clinmart.llm.language_model import score_texts
+from clinmart.llm.lexical_search import search_terms
 from clinmart.llm.mixing import mix_to_targets, text_form
 from clinmart.llm.near_duplicates import near_duplicates
 from clinmart.llm.nearest_vectors import nearest_vectors
 from clinmart.llm.page_text import page_text
 from clinmart.llm.quality import fit_quality, score_quality
 from clinmart.llm.repeated_passages import remove_repeated_passages
+from clinmart.llm.resampling import resample_to_target
 from clinmart.llm.sharding import shard_documents
 from clinmart.llm.training_order import write_training_order
 
@@ -84,3 +87,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = page_text(_table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn by how much their words resemble the benchmark's."""
+    return resample_to_target(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), longest_run=1)
+
+
+def documents_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the terms of each benchmark item best."""
+    return search_terms(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), best=10)
+
+
+def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stays of all whose texts are equal but for white space."""
+    return exact_duplicates(_table(spark, data_dir, "documents"))
