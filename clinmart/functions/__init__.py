@@ -10,13 +10,16 @@ from clinmart.functions.numeric import (
     band,
     bmi_band,
     cap,
-    stable_mean,
     fix_sign,
     is_number_text,
+    mean_of_parts,
+    mean_parts,
+    merge_mean_parts,
     null_out_of_range,
     risk_band,
     round_half_away,
     round_to_int,
+    stable_mean,
     to_id,
     to_measure,
     uniform_fill,
@@ -57,6 +60,9 @@ __all__ = [
     "calendar_parts",
     "cap",
     "decode_city",
+    "mean_of_parts",
+    "mean_parts",
+    "merge_mean_parts",
     "stable_mean",
     "fix_sign",
     "is_number_text",

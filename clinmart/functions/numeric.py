@@ -118,6 +118,29 @@ def stable_mean(col: str | Column) -> Column:
     return F.coalesce(exact, F.avg(c))
 
 
+def mean_parts(col: str | Column) -> Column:
+    """Aggregate that holds what :func:`stable_mean` needs, so that means of more rows can be had later."""
+    c = as_col(col).cast("double")
+    exact = F.try_sum(c.try_cast("decimal(38,18)"))
+    return F.struct(exact.alias("exact"), F.sum(c).alias("plain"), F.count(c).alias("n"), F.max(F.abs(c)).alias("largest"))
+
+
+def merge_mean_parts(col: str) -> Column:
+    """Aggregate of several :func:`mean_parts` into those of all their rows."""
+    # A sum that DECIMAL can't hold is NULL although there are values; it must stay so.
+    whole = F.count_if((F.col(f"{col}.n") > 0) & F.col(f"{col}.exact").isNull()) == 0
+    exact = F.when(whole, F.try_sum(f"{col}.exact"))
+    plain, n, largest = F.sum(f"{col}.plain"), F.sum(f"{col}.n"), F.max(f"{col}.largest")
+    return F.struct(exact.alias("exact"), plain.alias("plain"), n.alias("n"), largest.alias("largest"))
+
+
+def mean_of_parts(col: str) -> Column:
+    """The mean that :func:`stable_mean` gives for the rows behind :func:`mean_parts`."""
+    n = F.nullif(F.col(f"{col}.n"), F.lit(0))
+    exact = F.when(F.col(f"{col}.largest") < 1e19, F.col(f"{col}.exact").cast("double") / n)
+    return F.coalesce(exact, F.col(f"{col}.plain") / n)
+
+
 def weighted_score(weights: dict[str, float] | Sequence[tuple[str | Column, float]]) -> Column:
     """Sum of ``weight * coalesce(col, 0)`` added left to right in the given order."""
     items = list(weights.items()) if isinstance(weights, dict) else list(weights)

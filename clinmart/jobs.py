@@ -28,9 +28,11 @@ from clinmart.plans import (
     refresh,
     reports,
     silver,
+    stored,
     validated,
 )
 from clinmart.plans.layers import Layers
+from clinmart.plans.stored import new_schema, replace_table
 from clinmart.session import new_work_dir
 from clinmart.sources import csv_landing
 from clinmart.sources.feeds import FEEDS, PATIENT_FEEDS, run_time
@@ -243,12 +245,12 @@ def rule_report(spark: SparkSession, root: str) -> DataFrame:
     return checks.rule_report(_feeds(spark, root))
 
 
-def bronze_error_logs(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Write one table ``<feed>_errors`` per feed under ``folder`` and return all their rows."""
-    folder = folder or new_work_dir(spark, "error_logs")
+def bronze_error_logs(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """Write one table ``<feed>_errors`` per feed in ``schema`` and return all their rows."""
+    schema = schema or new_schema(spark, "error_logs")
     feeds = _feeds(spark, root)
     logs = checks.bronze_error_logs(feeds, run_time(ADHOC_RUN_TIME))
-    stored = [_store(spark, folder, f"{name}_errors", "bronze", feeds[name], log) for name, log in logs.items()]
+    stored = [_store(spark, schema, f"{name}_errors", "bronze", feeds[name], log) for name, log in logs.items()]
     return reduce(DataFrame.unionByName, stored)
 
 
@@ -256,25 +258,25 @@ def null_out_of_range_vitals(spark: SparkSession, root: str) -> DataFrame:
     return checks.null_out_of_range_vitals(layers(spark, root).feed("patient_vitals"))
 
 
-def load_gated_vitals(spark: SparkSession, root: str, folder: str) -> None:
-    """Store the NULL-rate report, then replace ``silver_vitals`` under ``folder`` unless a critical limit is breached.
+def load_gated_vitals(spark: SparkSession, root: str, schema: str) -> None:
+    """Store the NULL-rate report, then replace ``silver_vitals`` in ``schema`` unless a critical limit is breached.
 
     A breach raises :class:`clinmart.operators.quality.QualityGateError`; the stored report and
     the previous silver table stay readable.
     """
     lay = layers(spark, root)
     vitals = lay.feed("patient_vitals")
-    report = _store(spark, folder, "null_rate_report", "silver", vitals, checks.vitals_null_rate_report(vitals))
+    report = _store(spark, schema, "null_rate_report", "silver", vitals, checks.vitals_null_rate_report(vitals))
     enforce_null_limits(report)
-    _store(spark, folder, "silver_vitals", "silver", lay.bronze_vitals, lay.silver_vitals)
+    _store(spark, schema, "silver_vitals", "silver", lay.bronze_vitals, lay.silver_vitals)
 
 
-def null_rate_gate(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def null_rate_gate(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """Run :func:`load_gated_vitals` and return its stored report, which also tells of a load that was held back."""
-    folder = folder or new_work_dir(spark, "gated_vitals")
+    schema = schema or new_schema(spark, "gated_vitals")
     with suppress(QualityGateError):
-        load_gated_vitals(spark, root, folder)
-    return refresh.TableStore(spark, f"{folder}/null_rate_report").current("null_rate_report")
+        load_gated_vitals(spark, root, schema)
+    return spark.table(f"{schema}.null_rate_report")
 
 
 def duplicate_rate_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -295,39 +297,39 @@ def dedup_ignoring_lineage(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Validated silver ---------------------------------------------------------
-# Each job replaces its stored table under ``folder`` (a fresh shared folder by
+# Each job replaces its stored table in the catalog schema ``schema`` (a new one by
 # default), logs the row counts before and after, and returns the table.
 
 
 def _store(
-    spark: SparkSession, folder: str | None, table: str, stage: str, source: DataFrame, rows: DataFrame
+    spark: SparkSession, schema: str | None, table: str, stage: str, source: DataFrame, rows: DataFrame
 ) -> DataFrame:
-    return refresh.replace_table(spark, folder or new_work_dir(spark, "tables"), table, stage, source, rows, _adhoc_at())
+    return replace_table(spark, schema or new_schema(spark, "tables"), table, stage, source, rows, _adhoc_at())
 
 
-def validated_hospital(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def validated_hospital(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     bronze_rows = layers(spark, root).bronze_hospital
-    return _store(spark, folder, "validated_hospital", "silver", bronze_rows, validated.validated_hospital(bronze_rows))
+    return _store(spark, schema, "validated_hospital", "silver", bronze_rows, validated.validated_hospital(bronze_rows))
 
 
-def validated_demographics(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def validated_demographics(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     bronze_rows = layers(spark, root).bronze_demographics
-    return _store(spark, folder, "validated_demographics", "silver", bronze_rows, validated.validated_demographics(bronze_rows))
+    return _store(spark, schema, "validated_demographics", "silver", bronze_rows, validated.validated_demographics(bronze_rows))
 
 
-def validated_diagnosis(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def validated_diagnosis(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     bronze_rows = layers(spark, root).bronze_diagnosis
-    return _store(spark, folder, "validated_diagnosis", "silver", bronze_rows, validated.validated_diagnosis(bronze_rows))
+    return _store(spark, schema, "validated_diagnosis", "silver", bronze_rows, validated.validated_diagnosis(bronze_rows))
 
 
-def validated_lab(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def validated_lab(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     bronze_rows = layers(spark, root).bronze_lab
-    return _store(spark, folder, "validated_lab", "silver", bronze_rows, validated.validated_lab(bronze_rows))
+    return _store(spark, schema, "validated_lab", "silver", bronze_rows, validated.validated_lab(bronze_rows))
 
 
-def validated_vitals(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def validated_vitals(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     bronze_rows = layers(spark, root).bronze_vitals
-    return _store(spark, folder, "validated_vitals", "silver", bronze_rows, validated.validated_vitals(bronze_rows))
+    return _store(spark, schema, "validated_vitals", "silver", bronze_rows, validated.validated_vitals(bronze_rows))
 
 
 # History ------------------------------------------------------------------
@@ -377,18 +379,27 @@ def _adhoc_at() -> dt.datetime:
     return dt.datetime.fromisoformat(ADHOC_RUN_TIME)
 
 
-def full_refresh(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Build all 22 tables into ``folder`` (a fresh shared folder by default); row count per table."""
-    store = refresh.TableStore(spark, folder or new_work_dir(spark, "refresh"))
-    return refresh.run_refresh(spark, root, store, _adhoc_at())
+def full_refresh(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """Build all 22 tables in ``schema`` (a new one by default); row count per table."""
+    return refresh.run_refresh(spark, _feeds(spark, root), schema or new_schema(spark, "refresh"), _adhoc_at())
 
 
-def audit_tables(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Refresh into ``folder`` unless it already holds a published run, then run the seven checks."""
-    store = refresh.TableStore(spark, folder or new_work_dir(spark, "refresh"))
-    if folder is None:
-        refresh.run_refresh(spark, root, store, _adhoc_at())
-    return refresh.audit_tables(store)
+def incremental_refresh(spark: SparkSession, root: str, schema: str, at: dt.datetime | None = None) -> DataFrame:
+    """Add the files that landed since the last refresh of ``schema`` to all 22 tables; row count per table."""
+    return refresh.run_refresh(spark, _feeds(spark, root), schema, at or stored.utc_now(), update=True)
+
+
+def rollback_refresh(spark: SparkSession, schema: str, at: dt.datetime | None = None) -> DataFrame:
+    """Put all 22 tables of ``schema`` back to what they were before the last refresh."""
+    return refresh.roll_back(spark, schema, at or stored.utc_now())
+
+
+def audit_tables(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """The seven checks on the tables of ``schema``; without one, on those of a new refresh."""
+    if schema is None:
+        schema = new_schema(spark, "refresh")
+        refresh.run_refresh(spark, _feeds(spark, root), schema, _adhoc_at())
+    return refresh.audit_tables(spark, schema)
 
 
 # Landing ------------------------------------------------------------------

@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinmart.functions import RISK_SCORE_WEIGHTS, bmi_band, calendar_parts, weighted_score
+from clinmart.functions import (
+    RISK_SCORE_WEIGHTS,
+    bmi_band,
+    calendar_parts,
+    mean_of_parts,
+    mean_parts,
+    merge_mean_parts,
+    weighted_score,
+)
 from clinmart.operators.relational import attach_summaries, dedup_by_key, mean_by_key, require_not_null
 
 # Per-patient means taken from each cleaned feed.
@@ -73,11 +81,17 @@ def fact_patient_health_metrics(
     row's age, counting NULL inputs as 0. It is a ranking aid, not a validated
     clinical score.
     """
-    vitals_means = mean_by_key(vitals, "patient_id", VITALS_MEASURES)
-    diagnosis_means = mean_by_key(diagnosis, "patient_id", DIAGNOSIS_MEASURES)
-    lab_means = mean_by_key(lab, "patient_id", LAB_MEASURES)
+    return _facts(
+        demographics,
+        mean_by_key(vitals, "patient_id", VITALS_MEASURES),
+        mean_by_key(diagnosis, "patient_id", DIAGNOSIS_MEASURES),
+        mean_by_key(lab, "patient_id", LAB_MEASURES),
+    )
+
+
+def _facts(demographics: DataFrame, *means: DataFrame) -> DataFrame:
     base = require_not_null(demographics.select("patient_id", "record_date", "age"), "patient_id")
-    joined = attach_summaries(base, "patient_id", vitals_means, diagnosis_means, lab_means)
+    joined = attach_summaries(base, "patient_id", *means)
     scored = joined.withColumns(
         {
             "risk_score": weighted_score(RISK_SCORE_WEIGHTS),
@@ -85,3 +99,34 @@ def fact_patient_health_metrics(
         }
     )
     return scored.select(*FACT_COLUMNS)
+
+
+def _totals(rows: DataFrame, measures: tuple[str, ...]) -> DataFrame:
+    return rows.groupBy("patient_id").agg(*[mean_parts(m).alias(m) for m in measures])
+
+
+def vitals_totals(vitals: DataFrame) -> DataFrame:
+    """Sums and counts per patient behind the fact's vitals means."""
+    return _totals(vitals, VITALS_MEASURES)
+
+
+def lab_totals(lab: DataFrame) -> DataFrame:
+    """Sums and counts per patient behind the fact's lab means."""
+    return _totals(lab, LAB_MEASURES)
+
+
+def diagnosis_totals(diagnosis: DataFrame) -> DataFrame:
+    """Sums and counts per patient behind the fact's encounter means."""
+    return _totals(diagnosis, DIAGNOSIS_MEASURES)
+
+
+def merge_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Totals of two sets of rows from the totals of each."""
+    measures = [c for c in stored.columns if c != "patient_id"]
+    return stored.unionByName(new).groupBy("patient_id").agg(*[merge_mean_parts(m).alias(m) for m in measures])
+
+
+def fact_from_totals(demographics: DataFrame, vitals: DataFrame, lab: DataFrame, diagnosis: DataFrame) -> DataFrame:
+    """:func:`fact_patient_health_metrics` from stored totals instead of all readings, tests and encounters."""
+    means = [t.select("patient_id", *[mean_of_parts(m).alias(m) for m in t.columns if m != "patient_id"]) for t in (vitals, diagnosis, lab)]
+    return _facts(demographics, *means)

@@ -1,73 +1,104 @@
-"""Daily refresh: all 22 pipeline tables, written in dependency order, with a run log.
-
-Storage layout under a store folder::
-
-    <store>/<table>/run=<run key>/attempt=<trace id>/   one write per table and attempt
-    <store>/_published/run=<run key>/attempt=<trace id>/ list of the run's tables, written last
-    <store>/run_log/                                     one row per table and attempt
-
-Nothing is ever overwritten or deleted. A run is keyed by its run time ``at``;
-each attempt writes under a new trace id. A table counts as complete only
-when its write committed (Spark's ``_SUCCESS`` marker), so a restarted run
-reuses complete tables, rebuilds missing or half-written ones, and never mixes
-rows of two attempts. Readers follow the latest published list, so a run that
-fails leaves every reader on the previous run's tables.
+"""Daily refresh: 22 stored tables, built whole or brought up to date from newly landed rows.
+
+Tables are built in waves: those of one wave need only tables of earlier waves and are
+written at the same time. Each becomes visible under its name as soon as it is complete, and
+the run log gets its row at that moment (see :mod:`clinmart.plans.stored`). The log also
+decides what a restarted run skips: tables that an unfinished run with the same run time has
+already finished.
+
+An update reads only feed files that were not loaded before. Bronze and silver rows are
+added beside the stored ones. Means come from stored sums and counts per patient, to which
+the new rows' are added, so no reading is read again; facts are redone for patients with new
+rows only. Reports are small summaries of the facts and are built anew from them. An update
+starts from the tables as the last finished run left them, whatever a failed one did since.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clinmart.plans import bronze, gold, reports, silver
-from clinmart.sources.feeds import read_table, run_time
+from clinmart.plans.stored import folder_of, log_run, read_loads, show_loads, utc_now
+from clinmart.sources.feeds import FEEDS, run_time
+
+#: Tables written at the same time; Spark shares the executors out between them.
+TABLES_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """One pipeline table: its stage, the tables it reads and how to build it."""
+    """One table: its stage, the tables it reads, how to build it, and how an update changes it.
+
+    ``update`` is ``add`` (new rows beside the stored ones), ``merge`` (``join`` combines the
+    stored table with one built from new rows) or ``build`` (anew from its inputs).
+    """
 
     name: str
     stage: str
     inputs: tuple[str, ...]
     build: Callable[..., DataFrame]
+    update: str = "build"
+    join: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+
+
+def _first_of_both(build: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Merges dimensions that keep the smallest or the distinct rows: those of both tables together."""
+
+    def join(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return build(stored.unionByName(new))
+
+    return join
+
 
+def _files(*feeds: DataFrame) -> DataFrame:
+    """Every delivered file of the feeds, in the order of :data:`FEEDS`."""
+    files = [feed.select(F.lit(name).alias("feed"), "source_file", "landed_at") for name, feed in zip(FEEDS, feeds)]
+    return reduce(DataFrame.unionByName, files).distinct()
 
-# The 22 tables in dependency order. Bronze inputs name landed feeds; all
-# other inputs name tables built earlier in the same run.
+
+# Bronze inputs name landed feeds; all other inputs name tables. Tables of the stage "state"
+# only serve updates: the loaded files, and sums and counts that new rows are added to.
 BUILD_ORDER: tuple[TableSpec, ...] = (
-    TableSpec("bronze_hospital", "bronze", ("hospital_info",), bronze.bronze_hospital),
-    TableSpec("bronze_demographics", "bronze", ("patient_demographics",), bronze.bronze_demographics),
-    TableSpec("bronze_diagnosis", "bronze", ("patient_diagnosis",), bronze.bronze_diagnosis),
-    TableSpec("bronze_lab", "bronze", ("lab_results",), bronze.bronze_lab),
-    TableSpec("bronze_vitals", "bronze", ("patient_vitals",), bronze.bronze_vitals),
-    TableSpec("silver_demographics", "silver", ("bronze_demographics",), silver.silver_demographics),
-    TableSpec("silver_hospital", "silver", ("bronze_hospital",), silver.silver_hospital),
-    TableSpec("silver_diagnosis", "silver", ("bronze_diagnosis",), silver.silver_diagnosis),
-    TableSpec("silver_vitals", "silver", ("bronze_vitals",), silver.silver_vitals),
-    TableSpec("silver_lab", "silver", ("bronze_lab",), silver.silver_lab),
-    TableSpec("dim_patient", "gold", ("silver_demographics",), gold.dim_patient),
-    TableSpec("dim_hospital", "gold", ("silver_hospital",), gold.dim_hospital),
-    TableSpec("dim_doctor", "gold", ("silver_diagnosis",), gold.dim_doctor),
-    TableSpec("dim_date", "gold", ("silver_demographics",), gold.dim_date),
+    TableSpec("bronze_hospital", "bronze", ("hospital_info",), bronze.bronze_hospital, "add"),
+    TableSpec("bronze_demographics", "bronze", ("patient_demographics",), bronze.bronze_demographics, "add"),
+    TableSpec("bronze_diagnosis", "bronze", ("patient_diagnosis",), bronze.bronze_diagnosis, "add"),
+    TableSpec("bronze_lab", "bronze", ("lab_results",), bronze.bronze_lab, "add"),
+    TableSpec("bronze_vitals", "bronze", ("patient_vitals",), bronze.bronze_vitals, "add"),
+    TableSpec("silver_demographics", "silver", ("bronze_demographics",), silver.silver_demographics, "add"),
+    TableSpec("silver_hospital", "silver", ("bronze_hospital",), silver.silver_hospital, "add"),
+    TableSpec("silver_diagnosis", "silver", ("bronze_diagnosis",), silver.silver_diagnosis, "add"),
+    TableSpec("silver_vitals", "silver", ("bronze_vitals",), silver.silver_vitals, "add"),
+    TableSpec("silver_lab", "silver", ("bronze_lab",), silver.silver_lab, "add"),
+    TableSpec("loaded_files", "state", FEEDS, _files, "add"),
+    TableSpec("vitals_totals", "state", ("silver_vitals",), gold.vitals_totals, "merge", gold.merge_totals),
+    TableSpec("lab_totals", "state", ("silver_lab",), gold.lab_totals, "merge", gold.merge_totals),
+    TableSpec("diagnosis_totals", "state", ("silver_diagnosis",), gold.diagnosis_totals, "merge", gold.merge_totals),
+    TableSpec("hospital_visits", "state", ("silver_diagnosis",), reports.hospital_visits, "merge", reports.merge_visits),
+    TableSpec("dim_patient", "gold", ("silver_demographics",), gold.dim_patient, "merge", _first_of_both(gold.dim_patient)),
+    TableSpec("dim_hospital", "gold", ("silver_hospital",), gold.dim_hospital, "merge", _first_of_both(gold.dim_hospital)),
+    TableSpec("dim_doctor", "gold", ("silver_diagnosis",), gold.dim_doctor, "merge", _first_of_both(gold.dim_doctor)),
+    TableSpec("dim_date", "gold", ("silver_demographics",), gold.dim_date, "merge", _first_of_both(gold.dim_date)),
     TableSpec(
         "fact_patient_health_metrics",
         "gold",
-        ("silver_demographics", "silver_vitals", "silver_lab", "silver_diagnosis"),
-        gold.fact_patient_health_metrics,
+        ("silver_demographics", "vitals_totals", "lab_totals", "diagnosis_totals"),
+        gold.fact_from_totals,
+        "patients",
     ),
     TableSpec("gold_bmi_distribution", "gold", ("fact_patient_health_metrics",), reports.gold_bmi_distribution),
     TableSpec(
         "gold_hospital_performance",
         "gold",
-        ("fact_patient_health_metrics", "silver_diagnosis"),
-        reports.gold_hospital_performance,
+        ("fact_patient_health_metrics", "hospital_visits"),
+        reports.hospital_performance,
     ),
     TableSpec(
         "gold_patient_health_summary", "gold", ("fact_patient_health_metrics",), reports.gold_patient_health_summary
@@ -87,199 +118,178 @@ BUILD_ORDER: tuple[TableSpec, ...] = (
     ),
 )
 
-TABLE_NAMES = tuple(spec.name for spec in BUILD_ORDER)
-
-RUN_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("trace_id", T.StringType(), False),
-        T.StructField("run_date", T.DateType(), False),
-        T.StructField("stage", T.StringType(), False),
-        T.StructField("table_name", T.StringType(), False),
-        T.StructField("started_at", T.TimestampType(), False),
-        T.StructField("ended_at", T.TimestampType(), True),
-        T.StructField("rows_in", T.LongType(), True),
-        T.StructField("rows_out", T.LongType(), True),
-        T.StructField("status", T.StringType(), False),
-        T.StructField("error_message", T.StringType(), True),
-    ]
-)
+SPECS = {spec.name: spec for spec in BUILD_ORDER}
+TABLE_NAMES = tuple(spec.name for spec in BUILD_ORDER if spec.stage != "state")
 
 
-def run_key(at: dt.datetime) -> str:
-    """Folder-safe key of a run time."""
-    return at.strftime("%Y%m%dT%H%M%S")
+def _waves() -> list[list[TableSpec]]:
+    level: dict[str, int] = dict.fromkeys(FEEDS, 0)
+    for spec in BUILD_ORDER:
+        level[spec.name] = 1 + max(level[i] for i in spec.inputs)
+    return [[s for s in BUILD_ORDER if level[s.name] == n] for n in range(1, max(level.values()) + 1)]
 
 
-class TableStore:
-    """Versioned Parquet tables under one folder (see the module docstring)."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._path_cls = jvm.org.apache.hadoop.fs.Path
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def _fs(self, path: str):
-        p = self._path_cls(path)
-        return p.getFileSystem(self._conf), p
-
-    def exists(self, path: str) -> bool:
-        fs, p = self._fs(path)
-        return bool(fs.exists(p))
-
-    def _children(self, path: str) -> list[str]:
-        fs, p = self._fs(path)
-        if not fs.exists(p):
-            return []
-        return [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()]
-
-    def attempt_path(self, table: str, key: str, trace_id: str) -> str:
-        return f"{self.folder}/{table}/run={key}/attempt={trace_id}"
-
-    def complete_attempt(self, table: str, key: str) -> str | None:
-        """A committed write of ``table`` for run ``key`` that was not published yet, if any attempt finished it."""
-        done = {c for c in self._children(f"{self.folder}/{table}/run={key}") if self.exists(f"{c}/_SUCCESS")}
-        # What was published belongs to a finished run; a new one must read its feeds again.
-        for listing in self._published(key):
-            rows = self.spark.read.parquet(listing).filter(F.col("table_name") == table).collect()
-            finished = {r.path.rsplit("/", 1)[1] for r in rows}
-            done = {c for c in done if c.rsplit("/", 1)[1] not in finished}
-        return sorted(done)[0] if done else None
-
-    def _published(self, key: str) -> list[str]:
-        """Complete table listings of run ``key``, oldest first."""
-        return sorted(a for a in self._children(f"{self.folder}/_published/run={key}") if self.exists(f"{a}/_SUCCESS"))
-
-    def publish(self, key: str, trace_id: str, tables: dict[str, str]) -> None:
-        """Record the run's table locations; readers switch to them at once."""
-        rows = [(name, path) for name, path in tables.items()]
-        listing = self.spark.createDataFrame(rows, "table_name string, path string")
-        listing.coalesce(1).write.parquet(f"{self.folder}/_published/run={key}/attempt={len(self._published(key)):06d}-{trace_id}")
-
-    def current(self, table: str) -> DataFrame:
-        """The table as of the latest published run."""
-        runs = sorted(self._children(f"{self.folder}/_published"))
-        if not runs:
-            raise FileNotFoundError(f"no published run under {self.folder}")
-        attempts = sorted(a for a in self._children(runs[-1]) if self.exists(f"{a}/_SUCCESS"))
-        listing = self.spark.read.parquet(attempts[-1]).filter(F.col("table_name") == table).collect()
-        if not listing:
-            raise KeyError(table)
-        return self.spark.read.parquet(listing[0].path)
-
-    def append_log(self, rows: list[tuple]) -> None:
-        if rows:
-            self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-                f"{self.folder}/run_log"
-            )
-
-    def run_log(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/run_log")
+def run_key(at: dt.datetime) -> str:
+    """What the trace ids of all attempts at a run begin with: its run time."""
+    return at.strftime("%Y%m%dT%H%M%S")
 
 
 def _utc(at: dt.datetime) -> dt.datetime:
-    if at.tzinfo is not None:
-        at = at.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return at
-
-
-def run_refresh(
-    spark: SparkSession,
-    feeds_root: str,
-    store: TableStore,
-    at: dt.datetime,
-    tables: tuple[str, ...] | None = None,
-    trace_id: str | None = None,
-) -> DataFrame:
-    """Build (or finish building) the run keyed by ``at`` and publish it.
-
-    Complete tables of an earlier attempt with the same ``at`` are reused;
-    missing and half-written ones are built under this attempt's trace id.
-    ``tables`` limits the run to a prefix of :data:`BUILD_ORDER` (it is then
-    not published). Returns ``table_name, row_count`` per table.
+    return at if at.tzinfo is None else at.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+Loads = dict[str, list[str]]
+
+
+def run_history(spark: SparkSession, schema: str) -> tuple[list[Loads], dict[str, Loads]]:
+    """From the run log: the tables' loads after each finished run, and those of unfinished ones by run key."""
+    finished: list[Loads] = []
+    running: dict[str, Loads] = {}
+    if spark.catalog.tableExists(f"{schema}.run_log"):
+        # One row per table and run.
+        log = spark.table(f"{schema}.run_log").where((F.col("status") == "SUCCESS") & F.col("table_name").isin(list(SPECS)))
+        for row in log.select("trace_id", "table_name", "loads").orderBy("ended_at").collect():
+            key = row.trace_id.split("-")[0]
+            tables = running.setdefault(key, {})
+            tables[row.table_name] = row.loads.split(",")
+            if len(tables) == len(SPECS):
+                finished.append(running.pop(key))
+    return finished, running
+
+
+class _Run:
+    """One run over the feeds. ``base`` holds the loads it starts from, ``loads`` those of finished tables."""
+
+    def __init__(self, spark: SparkSession, schema: str, feeds: Mapping[str, DataFrame], at: dt.datetime, base: Loads, loads: Loads):
+        self.spark, self.schema, self.at, self.base, self.loads = spark, schema, at, base, loads
+        self.trace_id = f"{run_key(at)}-{uuid.uuid4().hex}"
+        self.feeds = feeds
+        if base:
+            known = self.read("loaded_files", base["loaded_files"])
+            self.feeds = {
+                name: feed.join(known.where(F.col("feed") == name), ["source_file", "landed_at"], "left_anti").select(feed.columns)
+                for name, feed in feeds.items()
+            }
+        self.changed = {name for name, feed in self.feeds.items() if not base or not feed.isEmpty()}
+        self.changed |= {name for name, now in loads.items() if now != base.get(name)}
+
+    def read(self, table: str, loads: Iterable[str]) -> DataFrame:
+        return read_loads(self.spark, self.schema, table, list(loads))
+
+    def now(self, name: str) -> DataFrame:
+        return self.read(name, self.loads[name])
+
+    def new(self, name: str) -> DataFrame:
+        """Rows that this run adds to a feed or to a table that only grows."""
+        if name in self.feeds:
+            return self.feeds[name]
+        added = [load for load in self.loads[name] if load not in self.base.get(name, ())]
+        return self.read(name, added) if added else self.now(name).limit(0)
+
+    def rows(self, spec: TableSpec) -> DataFrame:
+        """What this run writes for a table."""
+        if spec.update == "build":
+            return spec.build(*map(self.now, spec.inputs))
+        if spec.update == "patients":
+            return self.facts(spec)
+        stamp = (run_time(self.at),) if spec.stage == "bronze" else ()
+        rows = spec.build(*map(self.new, spec.inputs), *stamp)
+        if not self.base:
+            return rows
+        if spec.update == "merge":
+            return spec.join(self.read(spec.name, self.base[spec.name]), rows)
+        return self.without_stored(spec, rows) if spec.stage == "silver" else rows
+
+    def facts(self, spec: TableSpec) -> DataFrame:
+        people, *totals = map(self.now, spec.inputs)
+        if not self.base:
+            return spec.build(people, *totals)
+        sources = ("silver_demographics", "silver_vitals", "silver_lab", "silver_diagnosis")
+        touched = reduce(DataFrame.union, [self.new(s).select("patient_id") for s in sources]).distinct()
+        stored = self.read(spec.name, self.base[spec.name]).join(touched, "patient_id", "left_anti")
+        return stored.unionByName(spec.build(people.join(touched, "patient_id", "left_semi"), *totals))
+
+    def without_stored(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """New silver rows, less those that a file of the same name has already brought."""
+        files = self.read("loaded_files", self.base["loaded_files"]).select("source_file")
+        again = files.join(reduce(DataFrame.union, [f.select("source_file") for f in self.feeds.values()]), "source_file", "left_semi").distinct()
+        if again.isEmpty():
+            return rows
+        stored = self.read(spec.name, self.base[spec.name]).join(again, "source_file", "left_semi")
+        same = [rows[c].eqNullSafe(stored[c]) for c in rows.columns if c != "ingestion_timestamp"]
+        return rows.join(stored, reduce(lambda a, b: a & b, same), "left_anti")
+
+    def build(self, spec: TableSpec) -> None:
+        """Write one table, show it and log it; an unchanged one keeps its loads."""
+        started, read, counts = utc_now(), 0, None
+        try:
+            loads = self.base.get(spec.name, [])
+            if self.changed.intersection(spec.inputs):
+                source = self.new(spec.inputs[0]) if spec.update != "build" and spec.inputs[0] in self.feeds else self.now(spec.inputs[0])
+                self.rows(spec).write.parquet(f"{folder_of(self.spark, self.schema, spec.name)}/{self.trace_id}")
+                loads = [*(loads if spec.update == "add" else []), self.trace_id]
+                read = source.count()
+                self.changed.add(spec.name)
+            counts = read, self.read(spec.name, loads).count()
+            show_loads(self.spark, self.schema, spec.name, loads)
+        except Exception as err:
+            self.log(spec, started, None, (None, None), "FAILED", str(err), None)
+            raise
+        self.loads[spec.name] = loads
+        self.log(spec, started, utc_now(), counts, "SUCCESS", None, ",".join(loads))
+
+    def log(self, spec: TableSpec, started: dt.datetime, ended: dt.datetime | None, counts: tuple, status: str, error: str | None, loads: str | None) -> None:
+        log_run(self.spark, self.schema, self.trace_id, self.at.date(), spec.stage, spec.name, started, ended, *counts, status, error, loads)
+
+
+def run_refresh(spark: SparkSession, feeds: Mapping[str, DataFrame], schema: str, at: dt.datetime, update: bool = False) -> DataFrame:
+    """Build all tables of ``schema`` from the five feeds, or with ``update`` add what landed since the last run.
+
+    ``at`` is the run time of new bronze and silver rows. If a run with the same time stopped
+    before its end, only the tables that it left out are built. An update of a schema without
+    a finished run builds everything; one without new files changes nothing. Returns
+    ``table_name`` and ``row_count`` per table.
     """
     at = _utc(at)
-    key = run_key(at)
-    trace_id = trace_id or uuid.uuid4().hex
-    wanted = TABLE_NAMES if tables is None else tables
-    stamp = run_time(at)
-    locations: dict[str, str] = {}
-    counts: dict[str, int] = {}
-    log: list[tuple] = []
-    try:
-        for spec in BUILD_ORDER:
-            if spec.name not in wanted:
-                continue
-            done = store.complete_attempt(spec.name, key)
-            if done is not None:
-                locations[spec.name] = done
-                counts[spec.name] = spark.read.parquet(done).count()
-                continue
-            started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            if spec.stage == "bronze":
-                source = read_table(spark, feeds_root, spec.inputs[0])
-                df = spec.build(source, stamp)
-            else:
-                source = spark.read.parquet(locations[spec.inputs[0]])
-                df = spec.build(source, *[spark.read.parquet(locations[i]) for i in spec.inputs[1:]])
-            path = store.attempt_path(spec.name, key, trace_id)
-            try:
-                df.write.parquet(path)
-            except Exception as err:
-                log.append(
-                    (trace_id, at.date(), spec.stage, spec.name, started, None, None, None, "FAILED", str(err))
-                )
-                raise
-            ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            # Parquet keeps row counts in file footers, so both counts read metadata only.
-            rows_out = spark.read.parquet(path).count()
-            rows_in = source.count()
-            log.append(
-                (trace_id, at.date(), spec.stage, spec.name, started, ended, rows_in, rows_out, "SUCCESS", None)
-            )
-            locations[spec.name] = path
-            counts[spec.name] = rows_out
-        if tables is None:
-            store.publish(key, trace_id, locations)
-    finally:
-        store.append_log(log)
-    rows = [(name, counts[name]) for name in TABLE_NAMES if name in counts]
+    finished, running = run_history(spark, schema)
+    base = finished[-1] if update and finished else {}
+    run = _Run(spark, schema, feeds, at, base, running.get(run_key(at), {}))
+    for wave in _waves():
+        with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+            list(pool.map(run.build, [spec for spec in wave if spec.name not in run.loads]))
+    rows = [(name, run.now(name).count()) for name in TABLE_NAMES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def replace_table(
-    spark: SparkSession, folder: str, table: str, stage: str, source: DataFrame, rows: DataFrame, at: dt.datetime
-) -> DataFrame:
-    """Make ``rows`` the whole content of the stored ``table``, whatever rows and columns it had.
+def roll_back(spark: SparkSession, schema: str, at: dt.datetime) -> DataFrame:
+    """Put all tables back to what they were before the run that made them what they are.
 
-    The table lives in its own :class:`TableStore` under ``folder``. Readers see the old
-    content until the new one is complete. The store's run log gets the row counts of
-    ``source`` and of the table. Returns the stored table.
+    The earlier loads are shown again; nothing is read from the feeds or copied. A rollback that
+    stops half-way is completed by running it again. Returns ``table_name``, ``row_count`` and
+    ``undone_row_count``, the rows before the rollback.
     """
-    store = TableStore(spark, f"{folder}/{table}")
-    at = _utc(at)
-    key, trace_id = run_key(at), uuid.uuid4().hex
-    path = store.attempt_path(table, key, trace_id)
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows.write.parquet(path)
-    ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    counts = source.count(), spark.read.parquet(path).count()
-    store.publish(key, trace_id, {table: path})
-    store.append_log([(trace_id, at.date(), stage, table, started, ended, *counts, "SUCCESS", None)])
-    return store.current(table)
-
-
-def audit_tables(store: TableStore) -> DataFrame:
-    """The seven post-refresh checks on the published tables, one row each."""
-    spark = store.spark
+    finished, _ = run_history(spark, schema)
+    made = finished.index(finished[-1]) if finished else 0
+    if made == 0:
+        raise ValueError(f"{schema} has no earlier run to go back to")
+    before, after = finished[-1], finished[made - 1]
+    trace_id, rows = f"{run_key(_utc(at))}r-{uuid.uuid4().hex}", []
+    for name, loads in after.items():
+        started = utc_now()
+        show_loads(spark, schema, name, loads)
+        counts = [read_loads(spark, schema, name, x).count() for x in (loads, before[name])]
+        log_run(spark, schema, trace_id, at.date(), "rollback", name, started, utc_now(), counts[1], counts[0], "SUCCESS", None, ",".join(loads))
+        rows.append((name, *counts))
+    rows = [r for r in rows if r[0] in TABLE_NAMES]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, undone_row_count bigint")
+
+
+def audit_tables(spark: SparkSession, schema: str) -> DataFrame:
+    """The seven checks on the stored tables after a refresh, one row each."""
     bronze_names = [s.name for s in BUILD_ORDER if s.stage == "bronze"]
 
     def load(name: str) -> DataFrame | None:
-        try:
-            return store.current(name)
-        except (KeyError, FileNotFoundError):
-            return None
+        return spark.table(f"{schema}.{name}") if spark.catalog.tableExists(f"{schema}.{name}") else None
 
     bronze_tables = {name: load(name) for name in bronze_names}
     present = [df for df in bronze_tables.values() if df is not None]

@@ -60,8 +60,22 @@ def gold_hospital_performance(fact: DataFrame, diagnosis: DataFrame) -> DataFram
     Every fact row counts once per encounter of its patient at the hospital;
     patients without encounters form the NULL group, separate from ``Unknown``.
     """
-    pairs = diagnosis.groupBy("patient_id", "hospital_name").agg(F.count(F.lit(1)).alias("weight"))
-    out = _weighted_by_hospital(fact, pairs, _PERFORMANCE_MEASURES)
+    return hospital_performance(fact, hospital_visits(diagnosis))
+
+
+def hospital_visits(diagnosis: DataFrame) -> DataFrame:
+    """Encounters of each patient at each hospital, as ``weight``."""
+    return diagnosis.groupBy("patient_id", "hospital_name").agg(F.count(F.lit(1)).alias("weight"))
+
+
+def merge_visits(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Encounters counted in either of two tables of visits."""
+    return stored.unionByName(new).groupBy("patient_id", "hospital_name").agg(F.sum("weight").alias("weight"))
+
+
+def hospital_performance(fact: DataFrame, visits: DataFrame) -> DataFrame:
+    """:func:`gold_hospital_performance` from counted encounters."""
+    out = _weighted_by_hospital(fact, visits, _PERFORMANCE_MEASURES)
     return out.select(
         "hospital_name", "total_patients", "avg_risk_score", "avg_recovery_days", "avg_treatment_cost"
     )

@@ -10,7 +10,6 @@ from clinmart.functions.numeric import stable_mean
 from clinmart.operators.relational import filter_range
 from clinmart.plans.advanced import vitals_anomaly_zscore
 from clinmart.plans.history import patient_records, patient_table_as_of
-from clinmart.plans.refresh import TableStore
 from clinmart.session import new_work_dir
 from clinmart.streaming import vitals as streaming
 
@@ -77,20 +76,3 @@ def test_anomalies_need_a_baseline(spark):
     rows = [(1, 70.0 + i % 3) for i in range(30)] + [(1, 150.0), (2, 60.0), (2, 190.0)]
     feed = spark.createDataFrame(rows, "patient_id long, heart_rate double").withColumns({"source_file": F.lit("f"), "record_date": F.lit("d")})
     assert [(r.patient_id, r.heart_rate) for r in vitals_anomaly_zscore(feed).collect()] == [(1, 150.0)]
-
-
-def test_refresh_reads_a_corrected_feed_again(spark, sf001):
-    folder = new_work_dir(spark, "test_refresh")
-    store = TableStore(spark, f"{folder}/tables")
-    feed = spark.read.parquet(f"{sf001}/hospital_info.parquet")
-    key = "202407010000"
-    first = feed.limit(5)
-    path = store.attempt_path("bronze_hospital", key, "t1")
-    first.write.parquet(path)
-    assert store.complete_attempt("bronze_hospital", key) is not None
-    store.publish(key, "t1", {"bronze_hospital": path})
-    assert store.complete_attempt("bronze_hospital", key) is None
-    again = store.attempt_path("bronze_hospital", key, "t0")
-    feed.limit(7).write.parquet(again)
-    store.publish(key, "t0", {"bronze_hospital": again})
-    assert store.current("bronze_hospital").count() == 7

@@ -8,7 +8,7 @@ import pytest
 
 from clinmart import jobs
 from clinmart.operators.quality import QualityGateError
-from clinmart.plans.refresh import TableStore, replace_table
+from clinmart.plans.stored import new_schema, replace_table
 from clinmart.plans.validated import validated_vitals
 from clinmart.session import new_work_dir
 
@@ -16,14 +16,13 @@ AT = dt.datetime(2024, 5, 1, 0, 30)
 
 
 def test_second_write_replaces_rows_and_columns(spark):
-    folder = new_work_dir(spark, "test_replace")
+    schema = new_schema(spark, "test_replace")
     first = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
-    replace_table(spark, folder, "t", "silver", first, first.where("id = 1"), AT)
+    replace_table(spark, schema, "t", "silver", first, first.where("id = 1"), AT)
     second = spark.createDataFrame([(3.5,)], "size double")
-    assert [tuple(r) for r in replace_table(spark, folder, "t", "silver", second, second, AT).collect()] == [(3.5,)]
-    store = TableStore(spark, f"{folder}/t")
-    assert store.current("t").columns == ["size"]
-    assert sorted((r.rows_in, r.rows_out) for r in store.run_log().collect()) == [(1, 1), (2, 1)]
+    assert [tuple(r) for r in replace_table(spark, schema, "t", "silver", second, second, AT).collect()] == [(3.5,)]
+    assert spark.table(f"{schema}.t").columns == ["size"]
+    assert sorted((r.rows_in, r.rows_out) for r in spark.table(f"{schema}.run_log").collect()) == [(1, 1), (2, 1)]
 
 
 def test_validated_vitals_ignores_the_case_of_column_names(spark):
@@ -35,10 +34,9 @@ def test_validated_vitals_ignores_the_case_of_column_names(spark):
 
 
 def test_breach_keeps_silver_and_report(spark, sf001, tmp_path):
-    folder = new_work_dir(spark, "test_gate")
-    jobs.null_rate_gate(spark, sf001, folder)
-    silver = TableStore(spark, f"{folder}/silver_vitals")
-    before = silver.current("silver_vitals").count()
+    schema = new_schema(spark, "test_gate")
+    jobs.null_rate_gate(spark, sf001, schema)
+    before = spark.table(f"{schema}.silver_vitals").count()
     assert before == jobs.silver_vitals(spark, sf001).count()
     # Made up for the test: a delivery without any systolic pressure.
     vitals = spark.read.parquet(f"{sf001}/patient_vitals.parquet").limit(50)
@@ -46,18 +44,18 @@ def test_breach_keeps_silver_and_report(spark, sf001, tmp_path):
         str(tmp_path / "patient_vitals.parquet")
     )
     with pytest.raises(QualityGateError):
-        jobs.load_gated_vitals(spark, str(tmp_path), folder)
-    assert silver.current("silver_vitals").count() == before
-    report = TableStore(spark, f"{folder}/null_rate_report").current("null_rate_report").first()
+        jobs.load_gated_vitals(spark, str(tmp_path), schema)
+    assert spark.table(f"{schema}.silver_vitals").count() == before
+    report = spark.table(f"{schema}.null_rate_report").first()
     assert (report.null_rate, report.breached) == (1.0, True)
-    assert jobs.null_rate_gate(spark, str(tmp_path), folder).first() == report
+    assert jobs.null_rate_gate(spark, str(tmp_path), schema).first() == report
 
 
 def test_error_logs_are_one_table_per_feed(spark, sf001):
-    folder = new_work_dir(spark, "test_errors")
-    total = jobs.bronze_error_logs(spark, sf001, folder).count()
+    schema = new_schema(spark, "test_errors")
+    total = jobs.bronze_error_logs(spark, sf001, schema).count()
     feeds = ["hospital_info", "patient_demographics", "patient_diagnosis", "lab_results", "patient_vitals"]
-    logs = [TableStore(spark, f"{folder}/{f}_errors").current(f"{f}_errors") for f in feeds]
+    logs = [spark.table(f"{schema}.{f}_errors") for f in feeds]
     assert all(log.where(log.feed != feed).isEmpty() for feed, log in zip(feeds, logs))
     assert sum(log.count() for log in logs) == total > 0
 
