@@ -9,6 +9,7 @@ cluster's shared folder (see :func:`clinmart.session.new_work_dir`).
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from contextlib import suppress
 from functools import reduce
 
@@ -21,6 +22,7 @@ from clinmart.plans import (
     advanced,
     analytics,
     bronze,
+    care,
     checks,
     history,
     incremental,
@@ -287,6 +289,16 @@ def batch_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return checks.batch_quality_scorecard(layers(spark, root).feed("patient_vitals"))
 
 
+def feed_drift(spark: SparkSession, root: str) -> DataFrame:
+    return checks.feed_drift(_feeds(spark, root))
+
+
+def reconcile_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    lay = layers(spark, root)
+    cleaned = {name: getattr(lay, table.replace("bronze", "silver")) for name, table in bronze.BRONZE_TABLES.items()}
+    return checks.reconcile_deliveries(_feeds(spark, root), cleaned)
+
+
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:
     _, report = checks.conform_lab(layers(spark, root).feed("lab_results"))
     return report
@@ -348,9 +360,23 @@ def archive_batch(spark: SparkSession, root: str, folder: str | None = None) ->
     return history.read_archive(spark, folder, batches.columns)
 
 
-def upsert_demographics(spark: SparkSession, root: str) -> DataFrame:
-    """The patient table after merging every delivered demographics batch."""
-    return history.patient_table_as_of(history.patient_records(layers(spark, root).feed("patient_demographics")))
+def upsert_demographics(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """Merge the delivered demographics batches into the table ``patients`` of ``schema``; returns the patients.
+
+    What a batch changes depends on the order of records, not of merges, so all batches are merged at once.
+    """
+    schema = schema or new_schema(spark, "patients")
+    records = history.patient_records(layers(spark, root).feed("patient_demographics"))
+    table = f"{schema}.patients"
+    before = spark.table(table) if spark.catalog.tableExists(table) else None
+    merged = _store(spark, schema, "patients", "silver", records, history.merge_patients(before, records))
+    return history.patient_columns(merged)
+
+
+def patient_history(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """Store every version of each patient's name, gender, city and age, with the days it was valid."""
+    records = history.patient_records(layers(spark, root).feed("patient_demographics"))
+    return _store(spark, schema, "patient_history", "gold", records, history.patient_history(records))
 
 
 def state_as_of(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -422,52 +448,90 @@ def land_csv(spark: SparkSession, root: str, folder: str | None = None) -> DataF
 # Streaming ----------------------------------------------------------------
 
 
-def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
-    work = new_work_dir(spark, purpose)
+# Each job goes on where it stopped if it is given the same ``folder`` or ``schema`` again.
+
+
+def _stream_dirs(spark: SparkSession, purpose: str, folder: str | None) -> tuple[str, str]:
+    work = folder or new_work_dir(spark, purpose)
     return f"{work}/out", f"{work}/checkpoint"
 
 
-def stream_vitals_bronze(spark: SparkSession, root: str) -> DataFrame:
+def stream_vitals_bronze(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Stream landed vitals files into bronze exactly once; returns the bronze rows written."""
-    sink, checkpoint = _stream_dirs(spark, "stream_vitals_bronze")
+    sink, checkpoint = _stream_dirs(spark, "stream_vitals_bronze", folder)
     stream = streaming.read_stream(spark, root, "patient_vitals.parquet")
     streaming.stream_to_parquet(streaming.bronze_vitals_stream(stream), sink, checkpoint)
     return spark.read.parquet(sink)
 
 
-def stream_vital_alerts(spark: SparkSession, root: str) -> DataFrame:
+def stream_vital_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """One alert per streamed reading and breached clinical range."""
-    sink, checkpoint = _stream_dirs(spark, "stream_vital_alerts")
+    sink, checkpoint = _stream_dirs(spark, "stream_vital_alerts", folder)
     stream = streaming.clean_vitals_stream(streaming.read_stream(spark, root, "patient_vitals.parquet"))
     streaming.stream_to_parquet(streaming.vital_alerts(stream), sink, checkpoint)
     return spark.read.parquet(sink)
 
 
-def stream_late_vitals(spark: SparkSession, root: str) -> DataFrame:
+def stream_late_vitals(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Streamed readings that arrived more than two days after their record day."""
-    sink, checkpoint = _stream_dirs(spark, "stream_late_vitals")
+    sink, checkpoint = _stream_dirs(spark, "stream_late_vitals", folder)
     stream = streaming.read_stream(spark, root, "patient_vitals.parquet")
     streaming.stream_to_parquet(streaming.late_vitals(stream), sink, checkpoint)
     return spark.read.parquet(sink)
 
 
-def stream_daily_vitals_by_hospital(spark: SparkSession, root: str) -> DataFrame:
+def _cleaned_vitals_stream(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.clean_vitals_stream(streaming.read_stream(spark, root, "patient_vitals.parquet"))
+
+
+def stream_daily_vitals_by_hospital(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """Per-day, per-hospital vitals aggregates maintained as files stream in."""
-    sink, checkpoint = _stream_dirs(spark, "stream_daily_vitals")
-    stream = streaming.clean_vitals_stream(streaming.read_stream(spark, root, "patient_vitals.parquet"))
-    log = streaming.BatchLog(spark, sink)
-    streaming.stream_daily_partials(stream, log, checkpoint)
-    return streaming.daily_by_hospital(streaming.latest_partials(log))
+    schema, table = schema or new_schema(spark, "stream_daily_vitals"), "daily_vitals"
+    checkpoint = stored.folder_of(spark, schema, f"{table}_checkpoint")
+    streaming.stream_to_table(_cleaned_vitals_stream(spark, root), schema, table, checkpoint, streaming.daily_patient_partials)
+    return streaming.daily_by_hospital(spark.table(f"{schema}.{table}"))
 
 
-def stream_demographics_upsert(spark: SparkSession, root: str) -> DataFrame:
+def stream_demographics_upsert(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """Patient table merged from streamed demographics batches, newest record per patient."""
-    sink, checkpoint = _stream_dirs(spark, "stream_demographics_upsert")
-    log = streaming.BatchLog(spark, sink)
-    streaming.stream_patient_records(
-        streaming.read_stream(spark, root, "patient_demographics.parquet"), log, checkpoint
-    )
-    return history.patient_table_as_of(log.read())
+    schema = schema or new_schema(spark, "stream_demographics")
+    stream = streaming.read_stream(spark, root, "patient_demographics.parquet")
+    streaming.stream_patients(stream, schema, stored.folder_of(spark, schema, "patients_checkpoint"))
+    return history.patient_columns(spark.table(f"{schema}.patients"))
+
+
+def stream_risk_escalations(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """Store and return each time a patient's running risk score climbs to the alert threshold."""
+    schema, table = schema or new_schema(spark, "stream_risk"), "risk_totals"
+    checkpoint = stored.folder_of(spark, schema, f"{table}_checkpoint")
+    streaming.stream_to_table(_cleaned_vitals_stream(spark, root), schema, table, checkpoint, streaming.risk_totals)
+    totals = spark.table(f"{schema}.{table}")
+    found = streaming.risk_escalations(totals, layers(spark, root).dim_patient)
+    return _store(spark, schema, "risk_escalations", "gold", totals, found)
+
+
+# Care ---------------------------------------------------------------------
+
+
+def care_episodes(spark: SparkSession, root: str) -> DataFrame:
+    lay = layers(spark, root)
+    return care.care_episodes(lay.silver_diagnosis, lay.silver_lab, lay.silver_vitals)
+
+
+def discharge_profile(spark: SparkSession, root: str) -> DataFrame:
+    lay = layers(spark, root)
+    return care.discharge_profile(lay.feed("patient_outcomes"), lay.silver_diagnosis, lay.silver_vitals)
+
+
+def comorbidity_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return care.comorbidity_pairs(layers(spark, root).silver_diagnosis)
+
+
+def deidentified_patients(spark: SparkSession, root: str, schema: str | None = None, secret: str | None = None) -> DataFrame:
+    """Store and return the extract for research. Without a ``secret``, its pseudonyms match those of no other run."""
+    lay = layers(spark, root)
+    rows = care.deidentified_patients(lay.dim_patient, lay.fact, secret or secrets.token_hex())
+    return _store(spark, schema, "deidentified_patients", "gold", lay.dim_patient, rows)
 
 
 # Approximate, graph, model and lookup jobs --------------------------------

@@ -120,6 +120,14 @@ def _sort_fields(df: DataFrame, order: Sequence[tuple]) -> list[Column]:
     return fields
 
 
+def row_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[tuple]) -> Column:
+    """A struct that sorts rows by ``order``, then by the columns outside ``keys``, and holds those as ``_row``."""
+    rest = [c for c in df.columns if c not in keys]
+    named = {e[0] for e in order}
+    tiebreak = [(c, True) for c in rest if c not in named]
+    return F.struct(*_sort_fields(df, [*order, *tiebreak]), F.struct(*[F.col(c) for c in rest]).alias("_row"))
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple]) -> DataFrame:
     """Keep the first row per key under ``order``, then the remaining columns ascending.
 
@@ -127,13 +135,8 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple]) ->
     Spark combines map-side, so hot keys never gather in one task.
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    named = {e[0] for e in order}
-    tiebreak = [(c, True) for c in rest if c not in named]
-    sort_fields = _sort_fields(df, list(order) + tiebreak)
-    row = F.struct(*[F.col(c) for c in rest]).alias("_row")
-    best = df.groupBy(*keys).agg(F.min(F.struct(*sort_fields, row)).alias("_best"))
-    return best.select(*keys, *[F.col("_best._row")[c].alias(c) for c in rest]).select(*df.columns)
+    best = df.groupBy(*keys).agg(F.min(row_in_order(df, keys, order)).alias("_best"))
+    return best.select(*keys, *[F.col("_best._row")[c].alias(c) for c in df.columns if c not in keys]).select(*df.columns)
 
 
 def latest_by_key(df: DataFrame, keys: str | Sequence[str], order_by: str = "updated_at") -> DataFrame:

@@ -127,13 +127,17 @@ def scaled_risk_score(dim_patient: DataFrame, fact: DataFrame, points=SCALED_RIS
     """
     profile = _patient_profile(fact)
     joined = dim_patient.select("patient_id", "age").join(profile, "patient_id", "left")
+    return joined.select("patient_id", scaled_points(points).alias("scaled_score"))
+
+
+def scaled_points(points=SCALED_RISK_POINTS, slack: float = 0.0) -> Column:
+    """Points for all inputs that reach their threshold, or miss it by ``slack`` at most."""
     total = F.lit(0)
     for col, threshold, pts in points:
         c = F.col(col).cast("double")
-        earned = F.when(c.isNotNull() & ~F.isnan(c) & (c >= F.lit(float(threshold))), F.lit(pts)).otherwise(F.lit(0))
+        earned = F.when(c.isNotNull() & ~F.isnan(c) & (c >= F.lit(float(threshold) - slack)), F.lit(pts)).otherwise(F.lit(0))
         total = total + earned
-    clamped = F.least(F.greatest(total, F.lit(0)), F.lit(100)).cast("int")
-    return joined.select("patient_id", clamped.alias("scaled_score"))
+    return F.least(F.greatest(total, F.lit(0)), F.lit(100)).cast("int")
 
 
 def high_risk_patients(scores: DataFrame, dim_patient: DataFrame, threshold: int = 60) -> DataFrame:

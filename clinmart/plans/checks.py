@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinmart.functions import batch_day
+from clinmart.functions import batch_day, to_id, to_measure, utc_wall_time
 from clinmart.operators import quality
 from clinmart.operators.quality import NullLimit, Rule
 from clinmart.operators.relational import dedup_exact
@@ -42,6 +42,10 @@ DUPLICATE_RATE_LIMIT = 0.05
 LAB_NUMERIC_TEXT = {"platelets": T.DoubleType(), "sodium": T.DoubleType(), "calcium": T.DoubleType()}
 
 
+# Values of a measure are cut into about this many parts, which are added up apart.
+DRIFT_PARTS = 64
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -113,3 +117,83 @@ def conform_lab(lab: DataFrame) -> tuple[DataFrame, DataFrame]:
 def dedup_ignoring_lineage(bronze_vitals: DataFrame) -> DataFrame:
     """Collapse readings equal in every feed column; keep the smallest source_file's lineage."""
     return dedup_exact(bronze_vitals, ignore=("source_file", "ingestion_timestamp"))
+
+
+def feed_drift(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """How far each measure's values moved from one month to the next, and how many are missing.
+
+    ``drift`` is the largest difference between the two months' shares of readings up to any
+    value: 0 for equal distributions, 1 if they don't overlap. Readings are counted by value
+    first. The running totals over the values are then taken in parts, each starting from the
+    totals of the parts below it, so no task sorts a whole month.
+    """
+    values = _union([_measure_values(name, feed) for name, feed in feeds.items()])
+    counts = values.groupBy("feed", "measure", "month", "value").agg(F.count("*").alias("n"))
+    measure = ["feed", "measure"]
+    # One row per measure, with the values that end its parts.
+    cuts = counts.groupBy(*measure).agg(F.percentile_approx("value", [i / DRIFT_PARTS for i in range(1, DRIFT_PARTS)]).alias("cuts"))
+    valid = counts.where("NOT isnan(value)").join(F.broadcast(cuts), measure)
+    valid = valid.withColumn("part", F.size(F.filter("cuts", lambda c: c < F.col("value")))).drop("cuts")
+
+    month = [*measure, "month"]
+    totals = counts.groupBy(*month).agg(F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(~F.isnan("value"), F.col("n"))), F.lit(0)).alias("readings"))
+    # Each month's counts are compared with the month before (here) and the month after (there).
+    here = valid.select(*month, "part", "value", F.col("n").alias("now"), F.lit(0).cast("long").alias("before"))
+    there = valid.select(*measure, F.add_months("month", 1).alias("month"), "part", "value", F.lit(0).cast("long").alias("now"), F.col("n").alias("before"))
+    both = here.unionByName(there).groupBy(*month, "part", "value").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+    parts = both.groupBy(*month, "part").agg(F.sum("now").alias("part_now"), F.sum("before").alias("part_before"))
+    below = Window.partitionBy(*month).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(*month)
+    parts = parts.select(
+        *month,
+        "part",
+        *[F.coalesce(F.sum(f"part_{c}").over(below), F.lit(0)).alias(f"below_{c}") for c in ("now", "before")],
+        *[F.sum(f"part_{c}").over(everything).alias(f"all_{c}") for c in ("now", "before")],
+    )
+    up_to = Window.partitionBy(*month, "part").orderBy("value")
+    share = {c: (F.col(f"below_{c}") + F.sum(c).over(up_to)) / F.nullif(F.col(f"all_{c}"), F.lit(0)) for c in ("now", "before")}
+    gaps = both.join(parts, [*month, "part"]).withColumn("gap", F.abs(share["now"] - share["before"]))
+    drift = gaps.groupBy(*month).agg(F.max("gap").alias("drift"))
+    missing = (1 - F.col("readings") / F.col("rows")).alias("missing_rate")
+    return totals.join(drift, month, "left").select(*month, "readings", missing, "drift")
+
+
+def _measure_values(name: str, feed: DataFrame) -> DataFrame:
+    """One row per delivered row and measure of a feed; a missing value is NaN."""
+    measures = [c for c in feed.columns if c not in ("source_file", "landed_at", "updated_at")][5:]
+    text = {c for c, t in feed.dtypes if t == "string"}
+    numbers = [F.coalesce(to_measure(c) if c in text else F.col(c).cast("double"), F.lit(float("nan"))).alias(c) for c in measures]
+    month = F.trunc(utc_wall_time("landed_at"), "month").alias("month")
+    rows = feed.select(month, *numbers).unpivot("month", measures, "measure", "value")
+    return rows.withColumn("feed", F.lit(name))
+
+
+def reconcile_deliveries(feeds: Mapping[str, DataFrame], silver: Mapping[str, DataFrame]) -> DataFrame:
+    """What became of each file's rows on their way to silver: every delivered row has one outcome.
+
+    ``silver`` holds the cleaned table of each feed. ``repeated`` rows equal another row of the
+    same file after cleaning.
+    """
+    reports = []
+    for name, feed in feeds.items():
+        key = "hospital_id" if name == "hospital_info" else "patient_id"
+        unreadable = F.lit(False) if key == "hospital_id" else F.col(key).isNotNull() & to_id(key).isNull()
+        landed = feed.groupBy("source_file").agg(
+            F.count("*").alias("landed"),
+            F.count_if(F.col(key).isNull()).alias("missing_key"),
+            F.count_if(unreadable).alias("unreadable_key"),
+        )
+        kept = silver[name].groupBy("source_file").agg(F.count("*").alias("stored"))
+        stored = F.coalesce("stored", F.lit(0))
+        reports.append(
+            landed.join(kept, "source_file", "left").select(
+                F.lit(name).alias("feed"),
+                "source_file",
+                "landed",
+                "missing_key",
+                "unreadable_key",
+                (F.col("landed") - F.col("missing_key") - F.col("unreadable_key") - stored).alias("repeated"),
+                stored.alias("stored"),
+            )
+        )
+    return _union(reports)

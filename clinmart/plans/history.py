@@ -8,13 +8,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinmart.functions import batch_day, to_id
+from clinmart.functions import (
+    batch_day,
+    cap,
+    decode_city,
+    normalize_gender,
+    round_to_int,
+    tidy_text,
+    to_id,
+)
 from clinmart.functions.temporal import utc_wall_time_to_instant
 from clinmart.operators.history import audit_changes, newest_per_key
-from clinmart.operators.relational import require_not_null
+from clinmart.operators.relational import require_not_null, row_in_order
+from clinmart.plans.silver import AGE_CAP
 
 # Minutes after midnight UTC at which a batch day's run starts.
 BATCH_RUN_MINUTES = 30
@@ -98,10 +107,46 @@ def patient_table_as_of(records: DataFrame, as_of: dt.date | str | None = None)
     rows = records
     if as_of is not None:
         rows = rows.filter(F.col("_batch_day") <= F.lit(str(as_of)).cast("date"))
-    merged = newest_per_key(rows, ["patient_id"], PATIENT_RECORD_ORDER)
+    return patient_columns(merge_patients(None, rows))
+
+
+def merge_patients(stored: DataFrame | None, records: DataFrame) -> DataFrame:
+    """The patient table after merging ``records``; merging them again changes nothing.
+
+    It keeps each row's batch day and arrival, which decide about later records.
+    """
+    rows = records if stored is None else stored.unionByName(records)
+    return newest_per_key(rows, ["patient_id"], PATIENT_RECORD_ORDER)
+
+
+def patient_columns(merged: DataFrame) -> DataFrame:
+    """A merged patient table without the columns that only serve later merges."""
     return merged.drop("_batch_day", "_landed_at")
 
 
+def patient_history(records: DataFrame) -> DataFrame:
+    """Every version of a patient's cleaned name, gender, city and age, with the batch days it was valid.
+
+    For any batch day, the versions valid on it are the patients of :func:`patient_table_as_of`.
+    ``valid_to`` is the day the next version starts, NULL for the current one.
+    """
+    rows = records.where("_batch_day IS NOT NULL")
+    # The best record of each day first: then a patient has one row a day at most.
+    daily = rows.groupBy("patient_id", F.col("_batch_day").alias("valid_from")).agg(F.min(row_in_order(rows, ["patient_id"], PATIENT_RECORD_ORDER)).alias("best"))
+    days = Window.partitionBy("patient_id").orderBy("valid_from")
+    states = daily.withColumn("row", F.min("best").over(days)["_row"])
+    values = {
+        "patient_name": tidy_text(F.col("row.patient_name")),
+        "gender": normalize_gender(F.col("row.gender")),
+        "city": decode_city(F.col("row.city")),
+        "age": cap(round_to_int(F.col("row.age")), AGE_CAP).cast("int"),
+    }
+    states = states.select("patient_id", "valid_from", F.struct(*[v.alias(c) for c, v in values.items()]).alias("version"))
+    starts = F.lag("valid_from").over(days).isNull() | ~F.col("version").eqNullSafe(F.lag("version").over(days))
+    versions = states.withColumn("starts", starts).where("starts")
+    return versions.select("patient_id", "valid_from", F.lead("valid_from").over(days).alias("valid_to"), "version.*")
+
+
 def patient_changes(records: DataFrame, before: dt.date | str, after: dt.date | str) -> DataFrame:
     """Patients inserted, deleted or updated between the table's states at two batch days."""
     return audit_changes(

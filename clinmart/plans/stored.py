@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinmart.session import new_work_dir
 
@@ -46,7 +47,7 @@ def read_loads(spark: SparkSession, schema: str, table: str, loads: Sequence[str
 
 def show_loads(spark: SparkSession, schema: str, table: str, loads: Sequence[str]) -> None:
     """Make these loads the content of ``<schema>.<table>``, in one step."""
-    path = f"{folder_of(spark, schema, table)}/{{{','.join(loads)}}}"
+    path = f"{folder_of(spark, schema, table)}/{loads[0] if len(loads) == 1 else '{' + ','.join(loads) + '}'}"
     # CREATE OR REPLACE would drop the view first, and readers could find no table.
     verb = "ALTER" if spark.catalog.tableExists(f"{schema}.{table}") else "CREATE"
     spark.sql(f"{verb} VIEW {schema}.{table} AS SELECT * FROM parquet.`{path}`")
@@ -72,3 +73,29 @@ def replace_table(spark: SparkSession, schema: str, table: str, stage: str, sour
     stored = spark.table(f"{schema}.{table}")
     log_run(spark, schema, load, at.date(), stage, table, started, utc_now(), source.count(), stored.count(), "SUCCESS", None, load)
     return stored
+
+
+def apply_batch(
+    spark: SparkSession, schema: str, table: str, batch: str, rows: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None
+) -> None:
+    """Bring a numbered batch into a stored table exactly once, also if it is given again after a stop.
+
+    Its rows are added to the table; with ``merge`` the table becomes ``merge(stored, rows)``,
+    where ``stored`` is None at first. Both start from what the last logged batch left.
+    """
+    loads: list[str] = []
+    if spark.catalog.tableExists(f"{schema}.run_log"):
+        log = spark.table(f"{schema}.run_log").where((F.col("table_name") == table) & (F.col("status") == "SUCCESS"))
+        last = log.agg(F.max_by("loads", "ended_at"), F.coalesce(F.bool_or(F.col("trace_id") == batch), F.lit(False))).first()
+        if last[1]:
+            return
+        loads = last[0].split(",") if last[0] else []
+    load, started = uuid.uuid4().hex, utc_now()
+    if merge:
+        rows = merge(read_loads(spark, schema, table, loads) if loads else None, rows)
+        loads = []
+    rows.write.parquet(f"{folder_of(spark, schema, table)}/{load}")
+    added = read_loads(spark, schema, table, [load]).count()
+    loads = [*loads, load]
+    show_loads(spark, schema, table, loads)
+    log_run(spark, schema, batch, started.date(), "stream", table, started, utc_now(), None, added, "SUCCESS", None, ",".join(loads))

@@ -3,21 +3,23 @@
 Every query reads new files as they land (file source), keeps its progress
 and state in a checkpoint folder and writes through sinks that are
 exactly-once across restarts: Parquet file sinks, or ``foreachBatch`` writes
-keyed by the micro-batch id, which skip a batch that was already committed.
+into stored tables, which skip a micro-batch that they already hold.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clinmart.functions import fix_sign, name_or_unknown, to_id
 from clinmart.functions.temporal import utc_wall_time_to_instant
 from clinmart.operators.relational import require_not_null
-from clinmart.plans.history import patient_records
+from clinmart.plans.analytics import SCALED_RISK_POINTS, scaled_points
+from clinmart.plans.history import merge_patients, patient_records
+from clinmart.plans.stored import apply_batch
 
 # Readings landing more than this many hours after their record day began are late.
 LATE_AFTER_HOURS = 48
@@ -95,10 +97,10 @@ def late_vitals(stream: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) ->
 
 
 def daily_patient_partials(cleaned: DataFrame) -> DataFrame:
-    """Running per (day, hospital, patient) readings and vitals sums: the streaming state.
+    """Readings and vitals sums per (day, hospital, patient) of one micro-batch.
 
-    Distinct counts are not available on streams, so state is kept per patient
-    and rolled up to (day, hospital) when read (:func:`daily_by_hospital`).
+    They are kept per patient, so that patients are counted once however many batches
+    they occur in (:func:`daily_by_hospital`).
     """
     day = leading_day("record_date")
     hr = F.when(~F.isnan("heart_rate"), F.col("heart_rate"))
@@ -118,8 +120,10 @@ def daily_patient_partials(cleaned: DataFrame) -> DataFrame:
 
 
 def daily_by_hospital(partials: DataFrame) -> DataFrame:
-    """Roll the latest per-patient partials up to one row per day and hospital."""
-    return partials.groupBy("day", "hospital_name").agg(
+    """Roll the batches' per-patient sums up to one row per day and hospital."""
+    sums = [F.sum(c).alias(c) for c in ("readings", "hr_sum", "hr_n", "ox_sum", "ox_n")]
+    patients = partials.groupBy("day", "hospital_name", "patient_id").agg(*sums)
+    return patients.groupBy("day", "hospital_name").agg(
         F.sum("readings").cast("long").alias("readings"),
         F.count(F.lit(1)).alias("patients"),
         (F.sum("hr_sum") / F.sum("hr_n")).alias("avg_heart_rate"),
@@ -127,43 +131,37 @@ def daily_by_hospital(partials: DataFrame) -> DataFrame:
     )
 
 
-class BatchLog:
-    """Durable, idempotent ``foreachBatch`` target: one committed folder per micro-batch id.
+# Means that the running risk score rests on; age comes from the patient dimension.
+RISK_MEASURES = tuple(col for col, _, _ in SCALED_RISK_POINTS if col != "age")
+# Sums of the same readings differ in their last digits with the order of rows.
+RISK_SLACK = 1e-9
+RISK_ALERT = 60
+
+
+def risk_totals(cleaned: DataFrame) -> DataFrame:
+    """Sums and counts of the risk measures per patient and arrival time of one micro-batch."""
+    numbers = {m: F.when(~F.isnan(m), F.col(m)) for m in RISK_MEASURES}
+    sums = [f(v).alias(f"{m}_{s}") for m, v in numbers.items() for f, s in ((F.sum, "sum"), (F.count, "n"))]
+    return cleaned.groupBy("patient_id", "landed_at").agg(*sums)
 
-    Each attempt writes a new folder; a micro-batch replayed after a restart
-    finds a committed attempt and is skipped, so every batch lands exactly once
-    and nothing is ever overwritten.
-    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def _children(self, path: str) -> list[str]:
-        p = self._path(path)
-        fs = p.getFileSystem(self._conf)
-        if not fs.exists(p):
-            return []
-        return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory())
-
-    def _committed(self, batch_folder: str) -> str | None:
-        for attempt in self._children(batch_folder):
-            p = self._path(f"{attempt}/_SUCCESS")
-            if p.getFileSystem(self._conf).exists(p):
-                return attempt
-        return None
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch_folder = f"{self.folder}/batch_id={batch_id}"
-        if self._committed(batch_folder) is None:
-            batch.write.parquet(f"{batch_folder}/attempt={uuid.uuid4().hex}")
-
-    def read(self) -> DataFrame:
-        paths = [c for c in (self._committed(b) for b in self._children(self.folder)) if c]
-        return self.spark.read.parquet(*paths)
+def risk_escalations(totals: DataFrame, dim_patient: DataFrame, threshold: int = RISK_ALERT) -> DataFrame:
+    """Each time a patient's score over all readings so far reaches ``threshold`` from below.
+
+    ``totals`` are the :func:`risk_totals` of all micro-batches. Readings that arrived at the
+    same time count together, in whatever batches they came.
+    """
+    columns = [c for c in totals.columns if c not in ("patient_id", "landed_at")]
+    arrivals = totals.groupBy("patient_id", "landed_at").agg(*[F.sum(c).alias(c) for c in columns])
+    # A patient has one row per delivery, however many readings it held.
+    by_time = Window.partitionBy("patient_id").orderBy("landed_at")
+    running = arrivals.select("patient_id", "landed_at", *[F.sum(c).over(by_time).alias(c) for c in columns])
+    means = [(F.col(f"{m}_sum") / F.nullif(F.col(f"{m}_n"), F.lit(0))).alias(m) for m in RISK_MEASURES]
+    people = dim_patient.select("patient_id", "age")
+    scored = running.select("patient_id", "landed_at", *means).join(people, "patient_id", "left")
+    scored = scored.select("patient_id", "landed_at", scaled_points(slack=RISK_SLACK).alias("score"))
+    scored = scored.withColumn("previous_score", F.lag("score").over(by_time))
+    return scored.where((F.col("score") >= threshold) & (F.coalesce("previous_score", F.lit(-1)) < threshold))
 
 
 def run_available(stream_writer) -> StreamingQuery:
@@ -178,30 +176,26 @@ def stream_to_parquet(df: DataFrame, sink: str, checkpoint: str) -> None:
     run_available(df.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink))
 
 
-def stream_daily_partials(cleaned: DataFrame, log: BatchLog, checkpoint: str) -> None:
-    """Keep per-patient daily partials as streaming state and log every update."""
-    partials = daily_patient_partials(cleaned)
-    run_available(
-        partials.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: log.write(batch.withColumn("_batch_id", F.lit(batch_id)), batch_id))
-    )
+def stream_to_table(
+    stream: DataFrame,
+    schema: str,
+    table: str,
+    checkpoint: str,
+    summary: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None,
+) -> None:
+    """Add a summary of each micro-batch to a stored table, or merge it in, exactly once.
 
+    ``checkpoint`` must belong to this table alone, since batches are told apart by their number.
+    """
 
-def latest_partials(log: BatchLog) -> DataFrame:
-    """The newest logged update of every (day, hospital, patient)."""
-    updates = log.read()
-    best = updates.groupBy("day", "hospital_name", "patient_id").agg(
-        F.max_by(F.struct("readings", "hr_sum", "hr_n", "ox_sum", "ox_n"), "_batch_id").alias("s")
-    )
-    return best.select("day", "hospital_name", "patient_id", "s.*")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(batch.sparkSession, schema, table, str(batch_id), summary(batch), merge)
+
+    run_available(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
 
 
-def stream_patient_records(stream: DataFrame, log: BatchLog, checkpoint: str) -> None:
-    """Log streamed demographics records; the patient table is merged from the log on read."""
+def stream_patients(stream: DataFrame, schema: str, checkpoint: str) -> None:
+    """Merge streamed demographics into the stored table ``patients``, batch by batch."""
     records = patient_records(stream).withColumn("ingestion_timestamp", F.col("_landed_at"))
-    run_available(
-        records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-            lambda batch, batch_id: log.write(batch, batch_id)
-        )
-    )
+    stream_to_table(records, schema, "patients", checkpoint, lambda batch: batch, merge_patients)
