@@ -7,9 +7,10 @@ neighbours with the same label become a repeated group; an element that only som
 becomes optional. A slot stays fixed while all pages hold the same text there. Tasks merge
 their own pages first, so a host's wrappers, not its pages, are brought together.
 
-The wrapper's main region is the article element, or else the smallest element that holds
-most of the text that changes from page to page. A page's text is what lies there, without
-elements whose kind or class marks them as menus, notices, adverts, comments and the like.
+The article or main element is a host's main region if most of the text that changes from page
+to page lies there. Other hosts use articles for teasers, if at all: there, a page's text is
+every slot that changes, and all of the element that holds most of the change. Elements whose
+kind or class marks them as menus, notices, adverts, comments and the like are left out.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ from collections.abc import Iterator
 from difflib import SequenceMatcher
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinmart.session import new_work_dir
 
+_REGION = "host string, region string, elsewhere boolean, fixed array<string>"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.S | re.I,
@@ -36,7 +38,12 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 #: An opening tag ends an open element of these kinds, if no element in between belongs to the second set.
 _ENDS = {"li": ("li", {"ul", "ol"}), "dt": ("dt dd", {"dl"}), "dd": ("dt dd", {"dl"}), "tr": ("tr td th", {"table"}), "td": ("td th", {"tr", "table"}), "th": ("td th", {"tr", "table"})}
 _DROPPED_TAGS = frozenset("head nav footer aside form button dialog menu".split())
-#: Words in a class, id or role that mark page furniture.
+#: Words in a class, id or role that mark page furniture, unless words other than the plain ones below stand beside them.
+_PLAIN = frozenset(
+    """area article articles bar block body bottom box button buttons card cards col column container content entries entry fixed global group heading
+    holder icons inline inner item items js layout left link links list main media mobile more news outer page panel post posts primary reader right row
+    secondary section site slot sticky story stories strip text title top ui unit user view wrap wrapper""".split()
+)
 _FURNITURE = frozenset(
     """ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner menu nav navbar navigation breadcrumb breadcrumbs
     sidebar footer header masthead cookie cookies consent notice notices popup modal newsletter subscribe subscription signup login search share sharing
@@ -61,14 +68,23 @@ def page_text(pages: DataFrame) -> DataFrame:
     partial = rows.select("host", "html").mapInArrow(_merge_pages, "host string, wrapper string, part int")
     # Two steps, so that no task gets the wrappers of all tasks for one host.
     some = partial.withColumn("part", F.expr("part % 64")).groupBy("host", "part").applyInArrow(_merge_wrappers, "host string, wrapper string, part int")
-    regions = some.groupBy("host").applyInArrow(_main_region, "host string, region string")
+    regions = some.groupBy("host").applyInArrow(_main_region, _REGION)
     regions.write.parquet(f"{folder}/regions")
     regions = spark.read.parquet(f"{folder}/regions")
 
     blocks = rows.select("page_id", "url", "host", "html").mapInArrow(_page_blocks, "page_id long, url string, host string, blocks array<struct<path:string,text:string>>")
     found = blocks.join(regions, "host", "left")
-    whole_page = F.coalesce("region", F.lit("")) == ""
-    inside = F.filter("blocks", lambda b: whole_page | F.startswith(F.concat(b["path"], F.lit("/")), F.concat("region", F.lit("/"))))
+    region = F.coalesce("region", F.lit(""))
+
+    def wanted(block: Column) -> Column:
+        path = F.concat(F.lit("/"), block["path"], F.lit("/"))
+        inside = F.startswith(path, F.when(region != "", F.concat(F.lit("/"), region, F.lit("/"))).otherwise(F.lit("/")))
+        # Where articles are not the main region they are teasers.
+        teaser = F.col("elsewhere") & path.rlike("/article[./]")
+        changes = F.col("elsewhere") & ~F.array_contains("fixed", block["text"])
+        return ~teaser & (changes | inside & ((region != "") | ~F.col("elsewhere")))
+
+    inside = F.filter("blocks", wanted)
     chosen = F.when(F.size(inside) > 0, inside).otherwise(F.col("blocks"))
     return found.select("page_id", "url", F.array_join(F.transform(chosen, lambda b: b["text"]), "\n").alias("text"), "region")
 
@@ -125,15 +141,18 @@ def _label(tag: str, attributes: str, path: list[tuple[str, str, bool]]) -> tupl
     if attributes and tag not in ("html", "body", "article", "main"):
         for name, *values in _MARKS.findall(attributes):
             value = next((v for v in values if v), "").lower()
-            words = set(re.findall(r"[a-z]+", value))
-            if in_article:
-                words.discard("header")
-            furniture |= name.lower() == "hidden" or bool(words & _FURNITURE)
+            furniture |= name.lower() == "hidden" or any(_names_furniture(one, in_article) for one in value.split())
             if name.lower() == "class":
                 marks = "." + re.sub(r"[^a-z]+", "-", value)
     return tag + marks, furniture or bool(path) and path[-1][2]
 
 
+def _names_furniture(name: str, in_article: bool) -> bool:
+    """``ad-box`` does, ``advertising-history`` doesn't; an article's own header belongs to it."""
+    words = set(re.findall(r"[a-z]+", name)) - ({"header"} if in_article else set())
+    return bool(words & _FURNITURE) and words <= _FURNITURE | _PLAIN
+
+
 #: Elements nested deeper than this count as part of the one at this depth.
 DEEPEST = 40
 # A wrapper is [label, form, children, fixed text or None, changing characters]; form is "", "?" or "+".
@@ -198,31 +217,48 @@ def _joined(children: list[list]) -> list[list]:
     return out
 
 
-def _region(node: list) -> str:
-    """Path of the main region."""
+def _region(node: list) -> dict:
+    """Where a host's pages have their text: the main region, and what else counts outside it."""
+    total = _changing(node)
+    # Where nothing changes, as on a host's only page, all text counts.
+    amount = _changing if total else _length
     for kind in ("article", "main"):
-        if path := _find(node, kind):
-            return "/".join(path)
-    path, total = [], _changing(node)
+        size, path = max(((amount(n), path) for n, path in _elements(node, kind)), default=(0, ()))
+        if 2 * size > amount(node):
+            return {"region": "/".join(path), "elsewhere": False, "fixed": []}
+    root, path = node, []
     while total and (inner := max(node[2], key=_changing, default=None)) and inner[2] and "+" not in inner[1] and _changing(inner) >= 0.6 * total:
         path.append(inner[0])
         node = inner
-    return "/".join(path)
+    return {"region": "/".join(path), "elsewhere": True, "fixed": sorted(set(_fixed(root)))}
 
 
-def _find(node: list, kind: str) -> list[str] | None:
-    for child in sorted(node[2], key=_changing, reverse=True):
+def _elements(node: list, kind: str, path: tuple[str, ...] = ()) -> Iterator[tuple[list, tuple[str, ...]]]:
+    """Outermost elements of a kind, with their paths."""
+    for child in node[2]:
+        here = (*path, child[0])
         if child[0].split(".")[0] == kind:
-            return [child[0]]
-        if path := _find(child, kind):
-            return [child[0], *path]
-    return None
+            yield child, here
+        else:
+            yield from _elements(child, kind, here)
+
+
+def _fixed(node: list) -> Iterator[str]:
+    """Texts that a slot holds on all of at least three pages."""
+    if node[3] and node[4] >= 3 * len(node[3]):
+        yield node[3]
+    for child in node[2]:
+        yield from _fixed(child)
 
 
 def _changing(node: list) -> int:
     return (node[4] if node[3] is None else 0) + sum(map(_changing, node[2]))
 
 
+def _length(node: list) -> int:
+    return node[4] + sum(map(_length, node[2]))
+
+
 def _merge_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
@@ -255,7 +291,9 @@ def _merge_wrappers(table: pa.Table) -> pa.Table:
 
 def _main_region(table: pa.Table) -> pa.Table:
     merged = _merge_wrappers(table)
-    return pa.table({"host": merged.column("host"), "region": [_region(json.loads(merged.column("wrapper")[0].as_py()))]})
+    found = _region(json.loads(merged.column("wrapper")[0].as_py()))
+    kinds = (pa.string(), pa.bool_(), pa.list_(pa.string()))
+    return pa.table({"host": merged.column("host"), **{name: pa.array([value], kind) for (name, value), kind in zip(found.items(), kinds)}})
 
 
 def _page_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
