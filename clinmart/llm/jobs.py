@@ -72,8 +72,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token sequences, written in a permuted training order."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return write_training_order(_table(spark, data_dir, "documents"), tokenizer)
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return write_training_order(_table(spark, data_dir, "documents"), ranks)
 
 
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

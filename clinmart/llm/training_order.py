@@ -4,19 +4,21 @@ Documents are turned into token ids, joined end to end inside each input partiti
 into sequences of equal length. A keyed Feistel network permutes the numbers 0 to n - 1:
 it works on the next even number of bits, and results of n or more are sent through it again
 until they fall below n. So every sequence gets its slot from its number and the key alone, without
-a sort. Slots are range-partitioned into shard files in which every sequence takes the same number
-of bytes: slot s lies in file s // per_shard at (s % per_shard) * stride, so a reader can start
-anywhere and go on after a stop.
+a sort. Each range of slots goes to one task, which writes it as a shard file in which every
+sequence takes the same number of bytes: slot s lies in file s // per_shard at
+(s % per_shard) * stride, so a reader can start anywhere and go on after a stop.
 """
 
 from __future__ import annotations
 
+import base64
 import posixpath
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyarrow import fs
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, Window
@@ -26,6 +28,8 @@ from clinmart.llm.words import slices
 from clinmart.session import new_work_dir
 
 ROUNDS = 6
+#: How byte-level BPE vocabularies of this kind split a text before merging bytes.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
@@ -46,23 +50,24 @@ def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def write_training_order(docs: DataFrame, tokenizer: str, folder: str | None = None, length: int = 2048, per_shard: int = 4096, key: int = 1) -> DataFrame:
+def write_training_order(docs: DataFrame, ranks: str, folder: str | None = None, length: int = 2048, per_shard: int = 4096, key: int = 1) -> DataFrame:
     """Write all documents as shards of ``length``-token sequences in permuted order.
 
-    Reads ``doc_id`` and ``text`` and ignores other columns. ``tokenizer`` is the path of a tokenizer file (JSON)
-    with at most 65,536 ids and an end-of-text token; ``folder`` is a new folder that all executors share, by default
-    one below the session's shared folder. Each text is followed by one end-of-text token, which also fills up the last
-    sequence of a partition. Null and empty texts are left out. Ids are little-endian 16-bit numbers. A lost task
-    writes the same file again. Returns one row per sequence: ``slot``, ``file``, ``offset``, ``first_doc_id``
+    Reads ``doc_id`` and ``text`` and ignores other columns. ``ranks`` is the path of a byte-level BPE vocabulary of
+    less than 65,536 ids: lines of a token in base64 and its id. The next free id ends texts. ``folder`` is a new folder
+    that all executors share, by default one below the session's shared folder. Each text is followed by one end token,
+    which also fills up the last sequence of a partition. Null and empty texts are left out, and very long ones take as many
+    sequences as they need. Ids are little-endian 16-bit numbers. All files are complete when the function returns; a
+    lost task writes the same file again. Returns one row per sequence: ``slot``, ``file``, ``offset``, ``first_doc_id``
     (the document of its first token), ``n_tokens`` (without filling) and ``crc32`` of its bytes. An empty table gives
     an empty table and no file.
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "training_order")
     folder = folder or f"{work}/shards"
-    spark.sparkContext.addFile(tokenizer)
+    spark.sparkContext.addFile(ranks)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("text <> ''")
-    sequences = _sequences(texts, posixpath.basename(tokenizer), length)
+    sequences = _sequences(texts, posixpath.basename(ranks), length)
     sequences.write.option("compression", "zstd").parquet(f"{work}/sequences")
     sequences = spark.read.parquet(f"{work}/sequences")
 
@@ -72,26 +77,34 @@ def write_training_order(docs: DataFrame, tokenizer: str, folder: str | None = N
     shards = max(1, -(-total // per_shard))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = pa.Codec("zstd")  # packs ids better than the shuffle's own codec
         for batch in batches:
             slots = permute(batch.column("number").to_numpy(), total, key)
-            yield pa.RecordBatch.from_arrays([pa.array(slots), *(batch.column(c) for c in _KEPT)], ["slot", *_KEPT])
+            packed = pa.array([packer.compress(x.as_buffer(), asbytes=True) for x in batch.column("tokens")], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(slots), *(batch.column(c) for c in _KEPT[:2]), packed], ["slot", *_KEPT])
 
     numbered = sequences.join(F.broadcast(offsets), "part").select((F.col("before") + F.col("place")).alias("number"), *_KEPT)
     placed = numbered.mapInArrow(place, "slot long, first_doc_id long, n_tokens int, tokens binary")
-    placed = placed.withColumn("shard", F.expr(f"slot div {per_shard}")).repartition(shards, "shard").sortWithinPartitions("slot")
-    return placed.mapInArrow(_writer(folder, per_shard, 2 * length), "slot long, file string, offset long, first_doc_id long, n_tokens int, crc32 long")
+    placed = placed.repartitionById(shards, F.expr(f"int(slot div {per_shard})")).sortWithinPartitions("slot")
+    placed.mapInArrow(_writer(folder, per_shard, 2 * length), _LISTING).write.parquet(f"{work}/listing")
+    return spark.read.schema(_LISTING).parquet(f"{work}/listing")
 
 
+_LISTING = "slot long, file string, offset long, first_doc_id long, n_tokens int, crc32 long"
 _KEPT = ("first_doc_id", "n_tokens", "tokens")
 
 
-def _sequences(texts: DataFrame, tokenizer: str, length: int) -> DataFrame:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
+def read_vocabulary(path: str) -> tiktoken.Encoding:
+    """The tokenizer of a file of tokens and ids. It has no special tokens: all text is ordinary text."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(posixpath.basename(path), pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+
 
-        coder = Tokenizer.from_file(SparkFiles.get(tokenizer))
-        coder.encode_special_tokens = True
-        end = coder.token_to_id("<|endoftext|>")
+def _sequences(texts: DataFrame, ranks: str, length: int) -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = read_vocabulary(SparkFiles.get(ranks))
+        end = coder.n_vocab
         part, place = TaskContext.get().partitionId(), 0
         ids, owners = np.zeros(0, np.uint16), np.zeros(0, np.int64)
 
@@ -107,9 +120,9 @@ def _sequences(texts: DataFrame, tokenizer: str, length: int) -> DataFrame:
 
         for batch in batches:
             for piece in slices(batch, limit=1 << 20):
-                coded = [[*x.ids, end] for x in coder.encode_batch_fast(piece.column("text").to_pylist(), add_special_tokens=False)]
+                coded = [np.append(coder.encode_to_numpy(text), end).astype(np.uint16) for text in piece.column("text").to_pylist()]
                 own = piece.column("doc_id").fill_null(_NO_ID).to_numpy()
-                ids = np.concatenate([ids, *(np.array(x, np.uint16) for x in coded)])
+                ids = np.concatenate([ids, *coded])
                 owners = np.r_[owners, np.repeat(own, [len(x) for x in coded])]
                 full = len(ids) // length * length
                 if full:
@@ -130,7 +143,7 @@ def _writer(folder: str, per_shard: int, stride: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
         store.create_dir(root)
-        attempt = TaskContext.get().taskAttemptId()
+        attempt, packer = TaskContext.get().taskAttemptId(), pa.Codec("zstd")
         out, open_shard = None, None
 
         def close() -> None:
@@ -139,7 +152,8 @@ def _writer(folder: str, per_shard: int, stride: int):
                 store.move(f"{root}/.{open_shard:06d}-{attempt}", f"{root}/{open_shard:06d}.bin")
 
         for batch in batches:
-            slots, tokens = batch.column("slot").to_pylist(), batch.column("tokens").to_pylist()
+            slots = batch.column("slot").to_pylist()
+            tokens = [packer.decompress(x.as_buffer(), stride, asbytes=True) for x in batch.column("tokens")]
             for slot, data in zip(slots, tokens):
                 if slot // per_shard != open_shard:
                     close()

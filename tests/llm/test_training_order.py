@@ -4,7 +4,7 @@ import zlib
 import numpy as np
 import pytest
 
-from clinmart.llm.training_order import permute, write_training_order
+from clinmart.llm.training_order import permute, read_vocabulary, write_training_order
 from tests.llm.corpus import SCHEMA, documents
 
 
@@ -16,31 +16,38 @@ def test_permutation(count):
     assert count < 100 or (slots.tolist() != permute(numbers, count, key=10).tolist() and np.abs(np.corrcoef(numbers, slots)[0, 1]) < 0.2)
 
 
-def test_files_hold_all_texts(spark, tmp_path):
-    from tokenizers import Tokenizer
-
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def test_files_give_back_every_text(spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = documents(4)
-    got = write_training_order(spark.createDataFrame(rows, SCHEMA).repartition(3), path, str(tmp_path / "out"), length=64, per_shard=50).collect()
+    listing = write_training_order(spark.createDataFrame(rows, SCHEMA).repartition(3), path, str(tmp_path / "out"), length=64, per_shard=50)
+    files = sorted(f.name for f in (tmp_path / "out").iterdir() if f.suffix == ".bin")
+    got = listing.collect()
+    assert files == sorted({r.file for r in got}) == [f"{i:06d}.bin" for i in range(-(-len(got) // 50))]
     assert sorted(r.slot for r in got) == list(range(len(got)))
-    coder = Tokenizer.from_file(path)
-    end, pieces = coder.token_to_id("<|endoftext|>"), {}
+    pieces = {}
     for r in got:
         with open(tmp_path / "out" / r.file, "rb") as file:
             file.seek(r.offset)
             data = file.read(128)
         assert r.slot == int(r.file[:6]) * 50 + r.offset // 128 and zlib.crc32(data) == r.crc32
         pieces[r.slot] = np.frombuffer(data, "<u2")[: r.n_tokens].tolist()
-    want = [t for _, t, *_ in rows if t]
-    assert sum(map(len, pieces.values())) == sum(len(coder.encode(t, add_special_tokens=False).ids) + 1 for t in want)
-    assert sum(p.count(end) for p in pieces.values()) == len(want)
-    short = next(r for r in got if r.first_doc_id == 0) if any(r.first_doc_id == 0 for r in got) else None
-    if short:
-        assert coder.decode(pieces[short.slot][:3]) in rows[0][1]
+    # Read in the order before the permutation, texts stand end to end, each with its end token.
+    stream = [token for slot in permute(np.arange(len(got)), len(got), 1).tolist() for token in pieces[slot]]
+    coder = read_vocabulary(path)
+    found, text = [], []
+    for token in stream:
+        if token == coder.n_vocab:
+            found.append(text)
+            text = []
+        else:
+            text.append(token)
+    assert text == []
+    assert sorted(found) == sorted(coder.encode_ordinary(t) for _, t, *_ in rows if t)
+    assert sorted(map(coder.decode, found)) == sorted(t for _, t, *_ in rows if t)
 
 
 def test_odd_rows(spark):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = spark.createDataFrame([(None, "a b <|endoftext|>", 1), (1, None, 1), (2, "", 1)], "doc_id long, text string, slot int")
     assert [(r.slot, r.first_doc_id) for r in write_training_order(docs, path).collect()] == [(0, None)]
     assert write_training_order(docs.limit(0), path).count() == 0
