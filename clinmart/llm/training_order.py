@@ -76,17 +76,18 @@ def write_training_order(docs: DataFrame, ranks: str, folder: str | None = None,
     total = sequences.count()
     shards = max(1, -(-total // per_shard))
 
+    packing = _Packing(sequences)
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = pa.Codec("zstd")  # packs ids better than the shuffle's own codec
         for batch in batches:
             slots = permute(batch.column("number").to_numpy(), total, key)
-            packed = pa.array([packer.compress(x.as_buffer(), asbytes=True) for x in batch.column("tokens")], pa.binary())
+            packed = pa.array([packing.pack(x.as_buffer()) for x in batch.column("tokens")], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(slots), *(batch.column(c) for c in _KEPT[:2]), packed], ["slot", *_KEPT])
 
     numbered = sequences.join(F.broadcast(offsets), "part").select((F.col("before") + F.col("place")).alias("number"), *_KEPT)
     placed = numbered.mapInArrow(place, "slot long, first_doc_id long, n_tokens int, tokens binary")
     placed = placed.repartitionById(shards, F.expr(f"int(slot div {per_shard})")).sortWithinPartitions("slot")
-    placed.mapInArrow(_writer(folder, per_shard, 2 * length), _LISTING).write.parquet(f"{work}/listing")
+    placed.mapInArrow(_writer(folder, per_shard, 2 * length, packing), _LISTING).write.parquet(f"{work}/listing")
     return spark.read.schema(_LISTING).parquet(f"{work}/listing")
 
 
@@ -139,11 +140,42 @@ def _sequences(texts: DataFrame, ranks: str, length: int) -> DataFrame:
 _NO_ID = np.iinfo(np.int64).min
 
 
-def _writer(folder: str, per_shard: int, stride: int):
+class _Packing:
+    """Makes sequences smaller for the shuffle, which else takes more room than the texts.
+
+    Ids are replaced by their place in the order of frequency. Then most high bytes are zero, and
+    zstd packs them well once they stand together.
+    """
+
+    def __init__(self, sequences: DataFrame):
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(1 << 16, np.int64)
+            for batch in batches:
+                for tokens in batch.column("tokens"):
+                    total += np.bincount(np.frombuffer(tokens.as_buffer(), "<u2"), minlength=1 << 16)
+            yield pa.RecordBatch.from_pydict({"id": np.flatnonzero(total).astype(np.int32), "n": total[total > 0]})
+
+        # One row per id at most.
+        found = sequences.select("tokens").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+        total = np.zeros(1 << 16, np.int64)
+        total[found["id"].to_numpy()] = found["n"].to_numpy()
+        self.ids = np.argsort(-total, kind="stable").astype("<u2")
+        self.places = np.argsort(self.ids).astype("<u2")
+
+    def pack(self, tokens: pa.Buffer) -> bytes:
+        both = self.places[np.frombuffer(tokens, "<u2")].view(np.uint8).reshape(-1, 2)
+        return pa.compress(both.T.tobytes(), "zstd", asbytes=True)
+
+    def unpack(self, packed: pa.Buffer, size: int) -> bytes:
+        both = np.frombuffer(pa.decompress(packed, size, "zstd"), np.uint8).reshape(2, -1)
+        return self.ids[both.T.copy().view("<u2").ravel()].tobytes()
+
+
+def _writer(folder: str, per_shard: int, stride: int, packing: _Packing):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
         store.create_dir(root)
-        attempt, packer = TaskContext.get().taskAttemptId(), pa.Codec("zstd")
+        attempt = TaskContext.get().taskAttemptId()
         out, open_shard = None, None
 
         def close() -> None:
@@ -153,7 +185,7 @@ def _writer(folder: str, per_shard: int, stride: int):
 
         for batch in batches:
             slots = batch.column("slot").to_pylist()
-            tokens = [packer.decompress(x.as_buffer(), stride, asbytes=True) for x in batch.column("tokens")]
+            tokens = [packing.unpack(x.as_buffer(), stride) for x in batch.column("tokens")]
             for slot, data in zip(slots, tokens):
                 if slot // per_shard != open_shard:
                     close()
