@@ -14,9 +14,12 @@
    members with one leader, so a group of n near copies costs about n comparisons.
    The union of two sketches first estimates the similarity and drops pairs far below
    the threshold; the others are compared on the full shingle sets of both texts.
-4. A member's differences from its leader are kept. Members of different components that
-   have a leader in common are then compared exactly from these short differences,
-   without their texts. The few pairs that share a list but no leader are compared in full.
+4. A member's differences from its leader are kept. Members of different components can only
+   be linked if they differ from their common leader in some of the same shingles, and the
+   further they are from it the more these are. So they meet in lists of their rarest
+   differences, and are compared exactly from the differences, without their texts. Texts that
+   share a template but not their content meet nowhere. The few pairs that share a list but no
+   leader are compared in full.
 """
 
 from __future__ import annotations
@@ -78,7 +81,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     postings = spark.read.parquet(f"{folder}/postings")
 
     _leader_pairs(postings, classes, similarity_percent).write.parquet(f"{folder}/leader_pairs")
-    compared = _compared(spark.read.parquet(f"{folder}/leader_pairs"), texts, shingle_words, similarity_percent)
+    compared = _compared(spark.read.parquet(f"{folder}/leader_pairs"), texts, shingle_words, similarity_percent, levels)
     compared.write.parquet(f"{folder}/compared")
     compared = spark.read.parquet(f"{folder}/compared")
 
@@ -88,7 +91,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     links = links.union(spark.read.parquet(f"{folder}/sibling_links"))
     component = connected_components(links)
     _remaining_pairs(postings, classes, compared, component, similarity_percent).write.parquet(f"{folder}/remaining_pairs")
-    remaining = _compared(spark.read.parquet(f"{folder}/remaining_pairs"), texts, shingle_words, similarity_percent)
+    remaining = _compared(spark.read.parquet(f"{folder}/remaining_pairs"), texts, shingle_words, similarity_percent, levels)
     remaining.where("linked").select("a", "b").write.parquet(f"{folder}/remaining_links")
     component = connected_components(links.union(spark.read.parquet(f"{folder}/remaining_links")))
 
@@ -200,11 +203,12 @@ def _leader_pairs(postings: DataFrame, classes: DataFrame, percent: int) -> Data
     return pairs.where(_similar_sketches("x", "y", LEAST_RELATED)).select("a", "b")
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
     """Exact comparison of the shingle sets of a and b, for pairs that are linked or not far from it.
 
     ``missing`` are the shingles that only a has, ``extra`` those that only b has. Two sets
     that are linked have at most twice the allowed distance to any set that one of them is linked with.
+    ``to_far`` and ``to_linked`` are the lists in which b meets others of the same a (:func:`_difference_lists`).
     """
     related = 2 * percent - 100
 
@@ -220,10 +224,12 @@ def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
                     both = len(x) - len(missing)
                     union = len(x) + len(extra)
                     if 100 * both >= related * union:
-                        rows.append((a, b, 100 * both >= percent * union, len(x), signed(missing), signed(extra)))
+                        linked = 100 * both >= percent * union
+                        lists = _difference_lists(missing, extra, len(x), len(y), linked, percent, levels)
+                        rows.append((a, b, linked, len(x), signed(missing), signed(extra), *lists))
                 if rows:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(column, kind) for column, kind in zip(zip(*rows), _COMPARED)], ["a", "b", "linked", "n_a", "missing", "extra"]
+                        [pa.array(column, kind) for column, kind in zip(zip(*rows), _COMPARED)], _COMPARED_NAMES
                     )
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -233,10 +239,33 @@ def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     joined = pairs.join(needed.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
         needed.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
     )
-    return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, linked boolean, n_a long, missing array<long>, extra array<long>")
+    return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, ", ".join(f"{name} {kind}" for name, kind in zip(_COMPARED_NAMES, ["long", "long", "boolean", "long", *["array<long>"] * 4])))
 
 
-_COMPARED = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+_COMPARED_NAMES = ["a", "b", "linked", "n_a", "missing", "extra", "to_far", "to_linked"]
+_COMPARED = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), *[pa.list_(pa.int64())] * 4]
+
+
+def _difference_lists(missing: np.ndarray, extra: np.ndarray, n_a: int, n_b: int, linked: bool, percent: int, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The differences of b from its leader a by which b meets members that are far from a, and members linked with a.
+
+    Linked sets differ in at most ``n_b * (1 - s) / s`` shingles, s being the least similarity. If
+    b has d differences from a and another member has e, at least half of what d + e exceeds
+    that by are in common, and one in any case. Two sets with so much in common share one of
+    their first differences, in any order; here shingles that few members have, or few lack, come first.
+    """
+    extra = extra[np.lexsort((extra, levels[_cell(extra)]))]
+    missing = missing[np.lexsort((missing, -levels[_cell(missing)].astype(np.int64)))]
+    own = signed(np.r_[mix(extra), missing])
+    spare = len(own) - n_b * (100 - percent) / percent
+
+    def first(least_others: float) -> np.ndarray:
+        common = max(1, int(np.ceil((spare + least_others) / 2 - 1e-9)))
+        return own[: max(0, len(own) - common + 1)]
+
+    far = n_a * (100 - percent) / 100
+    # Two members that are both linked with a are in one component already.
+    return first(far), own[:0] if linked else first(0)
 
 
 def _labelled(rows: DataFrame, component: DataFrame, key: str) -> DataFrame:
@@ -244,14 +273,21 @@ def _labelled(rows: DataFrame, component: DataFrame, key: str) -> DataFrame:
 
 
 def _linked_by_differences(compared: DataFrame, component: DataFrame, percent: int) -> DataFrame:
-    """Links between members of one leader that are in different components.
-
-    Members of the leader's largest component are only compared with those outside it.
-    """
-    members = _labelled(compared.drop("linked"), component, "b")
-    sizes = members.groupBy("a", "component").agg(F.count("*").alias("size"))
-    core = sizes.groupBy("a").agg(F.max_by("component", F.struct("size", "component")).alias("core"), F.count("*").alias("parts")).where("parts > 1")
-    members = members.join(core.select("a", "core"), "a")
+    """Links between members of one leader that are in different components."""
+    members = _labelled(compared, component, "b")
+    undecided = members.groupBy("a").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("a")
+    members = members.join(undecided, "a")
+
+    def listed(rows: DataFrame, lists: str) -> DataFrame:
+        return rows.select("a", "b", "component", F.explode(lists).alias("value"))
+
+    far, linked = members.where("NOT linked"), members.where("linked")
+    same_list = (F.col("x.a") == F.col("y.a")) & (F.col("x.value") == F.col("y.value")) & (F.col("x.component") != F.col("y.component"))
+    pairs = [
+        listed(far, "to_far").alias("x").join(listed(far, "to_far").alias("y"), same_list & (F.col("x.b") < F.col("y.b"))),
+        listed(far, "to_linked").alias("x").join(listed(linked, "to_far").alias("y"), same_list),
+    ]
+    met = pairs[0].union(pairs[1]).select(F.col("x.a").alias("a"), F.col("x.b").alias("left"), F.col("y.b").alias("right")).distinct()
     both = (
         F.col("x.n_a")
         - F.size("x.missing")
@@ -260,14 +296,11 @@ def _linked_by_differences(compared: DataFrame, component: DataFrame, percent: i
         + F.size(F.array_intersect("x.extra", "y.extra"))
     )
     total = 2 * F.col("x.n_a") - F.size("x.missing") - F.size("y.missing") + F.size("x.extra") + F.size("y.extra")
-    condition = (
-        (F.col("x.a") == F.col("y.a"))
-        & (F.col("x.component") != F.col("y.component"))
-        & ((F.col("y.component") == F.col("y.core")) | (F.col("x.b") < F.col("y.b")))
-        & (100 * both >= percent * (total - both))
-    )
-    outside = members.where("component <> core")
-    return outside.alias("x").join(members.alias("y"), condition).select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct()
+    differences = members.select("a", "b", "n_a", "missing", "extra")
+    for side, own in (("x", "left"), ("y", "right")):
+        met = met.alias("m") if side == "x" else met
+        met = met.join(differences.alias(side), (F.col("m.a") == F.col(f"{side}.a")) & (F.col(f"m.{own}") == F.col(f"{side}.b")))
+    return met.where(100 * both >= percent * (total - both)).select(F.col("m.left").alias("a"), F.col("m.right").alias("b")).distinct()
 
 
 def _remaining_pairs(postings: DataFrame, classes: DataFrame, compared: DataFrame, component: DataFrame, percent: int) -> DataFrame:
@@ -279,23 +312,25 @@ def _remaining_pairs(postings: DataFrame, classes: DataFrame, compared: DataFram
     """
     known = compared.select(F.col("b").alias("doc_id"), F.col("a").alias("leader"))
     leaders = known.groupBy("doc_id").agg(F.collect_set("leader").alias("leaders"))
-    settled = compared.where("linked").select(F.col("a").alias("leader"), F.col("b").alias("doc_id"))
-    members = postings.where("doc_id <> leader").join(settled, ["leader", "doc_id"], "left_anti")
-    members = _labelled(members, component, "doc_id")
-    open_lists = members.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")).where("low < high")
+    settled = compared.select(F.col("a").alias("leader"), F.col("b").alias("doc_id"), "linked")
+    members = postings.where("doc_id <> leader").join(settled, ["leader", "doc_id"], "left").where("linked IS NULL OR NOT linked")
+    # Pairs of members that are both related to the leader are settled.
+    members = _labelled(members.withColumn("unrelated", F.col("linked").isNull()).drop("linked"), component, "doc_id")
+    open_lists = members.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"), F.bool_or("unrelated").alias("open")).where("low < high AND open")
     open_lists = open_lists.select("value", F.ceil(F.col("size") / BLOCK).alias("blocks"))
     members = members.join(open_lists, "value").join(classes.select("doc_id", "sketch"), "doc_id").join(leaders, "doc_id", "left")
     members = members.withColumn("leaders", F.coalesce("leaders", F.array().cast("array<long>")))
     condition = (
         (F.col("m.value") == F.col("l.value"))
         & (F.col("m.block") == F.col("l.block"))
-        & (F.col("m.doc_id") < F.col("l.doc_id"))
+        & (~F.col("l.unrelated") | (F.col("m.doc_id") < F.col("l.doc_id")))
         & (F.col("m.component") != F.col("l.component"))
         & _similar_sizes("m", "l", percent)
         & ~F.arrays_overlap("m.leaders", "l.leaders")
         & _similar_sketches("m", "l", LEAST_ESTIMATE)
     )
     # Long lists are split: each member goes to one block, and meets the whole list there.
-    one = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    one = members.where("unrelated").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
     every = members.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    return one.alias("m").join(every.alias("l"), condition).select(F.col("m.doc_id").alias("a"), F.col("l.doc_id").alias("b")).distinct()
+    pair = F.least("m.doc_id", "l.doc_id").alias("a"), F.greatest("m.doc_id", "l.doc_id").alias("b")
+    return one.alias("m").join(every.alias("l"), condition).select(*pair).distinct()

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from clinmart.llm.near_duplicates import near_duplicates
@@ -30,6 +32,22 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, width):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected(rows, width, 80)
 
 
+def test_texts_of_one_template(spark):
+    """Texts that share a template and little else; some are near copies of each other, in pairs and in chains."""
+    rng = random.Random(8)
+    template, rows = [f"t{i}" for i in range(100)], []
+    for i in range(300):
+        if i % 10 in (1, 2):  # a near copy of the text before
+            words = rows[-1][1].split()
+            for _ in range(6):
+                words[rng.randrange(len(words))] = f"y{rng.randrange(10**9)}"
+        else:
+            words = template[: rng.choice([60, 95, 100])] + [f"x{rng.randrange(10**9)}" for _ in range(rng.choice([8, 12, 21]))]
+        rows.append((i, " ".join(words)))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected(rows, 2, 80)
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b c", 1), (1, "a b c", 1), (1, "a b c", 1), (2, None, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id int")
