@@ -45,6 +45,8 @@ LEAST_RELATED = 1 / 16
 CELL_BITS = 18
 #: Pairs whose smaller set has at most so many shingles meet in lists of their rarest shingles, others in lists of neighbours.
 SHORT_SET = 64
+#: How finely the lists of differences go by the number of differences.
+RANGES = 4
 #: Members of one list that are compared with the whole list in one task.
 BLOCK = 200
 #: Up to so many pairs, their ids (16 MB at most) are sent to every task; more are joined by a shuffle.
@@ -208,7 +210,7 @@ def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int, leve
 
     ``missing`` are the shingles that only a has, ``extra`` those that only b has. Two sets
     that are linked have at most twice the allowed distance to any set that one of them is linked with.
-    ``to_far`` and ``to_linked`` are the lists in which b meets others of the same a (:func:`_difference_lists`).
+    ``to_far``, ``from_far`` and ``to_linked`` are the lists in which b meets others of the same a (:func:`_difference_lists`).
     """
     related = 2 * percent - 100
 
@@ -239,14 +241,14 @@ def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int, leve
     joined = pairs.join(needed.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
         needed.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
     )
-    return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, ", ".join(f"{name} {kind}" for name, kind in zip(_COMPARED_NAMES, ["long", "long", "boolean", "long", *["array<long>"] * 4])))
+    return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, ", ".join(f"{name} {kind}" for name, kind in zip(_COMPARED_NAMES, ["long", "long", "boolean", "long", *["array<long>"] * 5])))
 
 
-_COMPARED_NAMES = ["a", "b", "linked", "n_a", "missing", "extra", "to_far", "to_linked"]
-_COMPARED = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), *[pa.list_(pa.int64())] * 4]
+_COMPARED_NAMES = ["a", "b", "linked", "n_a", "missing", "extra", "to_far", "from_far", "to_linked"]
+_COMPARED = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), *[pa.list_(pa.int64())] * 5]
 
 
-def _difference_lists(missing: np.ndarray, extra: np.ndarray, n_a: int, n_b: int, linked: bool, percent: int, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _difference_lists(missing: np.ndarray, extra: np.ndarray, n_a: int, n_b: int, linked: bool, percent: int, levels: np.ndarray) -> tuple[np.ndarray, ...]:
     """The differences of b from its leader a by which b meets members that are far from a, and members linked with a.
 
     Linked sets differ in at most ``n_b * (1 - s) / s`` shingles, s being the least similarity. If
@@ -264,8 +266,15 @@ def _difference_lists(missing: np.ndarray, extra: np.ndarray, n_a: int, n_b: int
         return own[: max(0, len(own) - common + 1)]
 
     far = n_a * (100 - percent) / 100
-    # Two members that are both linked with a are in one component already.
-    return first(far), own[:0] if linked else first(0)
+    if linked:  # two members that are both linked with a are in one component already
+        return first(far), own[:0], own[:0]
+    step, most = max(1.0, n_a * (100 - percent) / percent / RANGES), len(own) - spare
+    mine, lists, names = int(len(own) // step), [], []
+    for other in range(int(max(far, len(own) - most) // step), int((len(own) + most) // step) + 1):
+        values = first(max(far, other * step)).view(np.uint64)
+        lists.append(mix(values ^ mix(np.uint64(mine << 32 | other))))
+        names.append(mix(values ^ mix(np.uint64(other << 32 | mine))))
+    return signed(np.concatenate(lists)), signed(np.concatenate(names)), first(0)
 
 
 def _labelled(rows: DataFrame, component: DataFrame, key: str) -> DataFrame:
@@ -284,7 +293,7 @@ def _linked_by_differences(compared: DataFrame, component: DataFrame, percent: i
     far, linked = members.where("NOT linked"), members.where("linked")
     same_list = (F.col("x.a") == F.col("y.a")) & (F.col("x.value") == F.col("y.value")) & (F.col("x.component") != F.col("y.component"))
     pairs = [
-        listed(far, "to_far").alias("x").join(listed(far, "to_far").alias("y"), same_list & (F.col("x.b") < F.col("y.b"))),
+        listed(far, "to_far").alias("x").join(listed(far, "from_far").alias("y"), same_list & (F.col("x.b") < F.col("y.b"))),
         listed(far, "to_linked").alias("x").join(listed(linked, "to_far").alias("y"), same_list),
     ]
     met = pairs[0].union(pairs[1]).select(F.col("x.a").alias("a"), F.col("x.b").alias("left"), F.col("y.b").alias("right")).distinct()
