@@ -16,8 +16,8 @@
    the threshold; the others are compared on the full shingle sets of both texts.
 4. A member's differences from its leader are kept. Members of different components can only
    be linked if they differ from their common leader in some of the same shingles, and the
-   further they are from it the more these are. So they meet in lists of their rarest
-   differences, and are compared exactly from the differences, without their texts. Texts that
+   further they are from it the more these are. So those far from it meet in lists of their rarest
+   differences, and all are compared exactly from the differences, without their texts. Texts that
    share a template but not their content meet nowhere. The few pairs that share a list but no
    leader are compared in full.
 """
@@ -210,7 +210,7 @@ def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int, leve
 
     ``missing`` are the shingles that only a has, ``extra`` those that only b has. Two sets
     that are linked have at most twice the allowed distance to any set that one of them is linked with.
-    ``to_far``, ``from_far`` and ``to_linked`` are the lists in which b meets others of the same a (:func:`_difference_lists`).
+    ``to_far`` and ``from_far`` are the lists in which b meets others of the same a (:func:`_difference_lists`).
     """
     related = 2 * percent - 100
 
@@ -241,15 +241,15 @@ def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int, leve
     joined = pairs.join(needed.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
         needed.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
     )
-    return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, ", ".join(f"{name} {kind}" for name, kind in zip(_COMPARED_NAMES, ["long", "long", "boolean", "long", *["array<long>"] * 5])))
+    return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, ", ".join(f"{name} {kind}" for name, kind in zip(_COMPARED_NAMES, ["long", "long", "boolean", "long", *["array<long>"] * 4])))
 
 
-_COMPARED_NAMES = ["a", "b", "linked", "n_a", "missing", "extra", "to_far", "from_far", "to_linked"]
-_COMPARED = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), *[pa.list_(pa.int64())] * 5]
+_COMPARED_NAMES = ["a", "b", "linked", "n_a", "missing", "extra", "to_far", "from_far"]
+_COMPARED = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), *[pa.list_(pa.int64())] * 4]
 
 
 def _difference_lists(missing: np.ndarray, extra: np.ndarray, n_a: int, n_b: int, linked: bool, percent: int, levels: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The differences of b from its leader a by which b meets members that are far from a, and members linked with a.
+    """The differences of b from its leader a by which b meets others that are not linked with a either.
 
     Linked sets differ in at most ``n_b * (1 - s) / s`` shingles, s being the least similarity. If
     b has d differences from a and another member has e, at least half of what d + e exceeds
@@ -266,15 +266,15 @@ def _difference_lists(missing: np.ndarray, extra: np.ndarray, n_a: int, n_b: int
         return own[: max(0, len(own) - common + 1)]
 
     far = n_a * (100 - percent) / 100
-    if linked:  # two members that are both linked with a are in one component already
-        return first(far), own[:0], own[:0]
+    if linked:
+        return own[:0], own[:0]
     step, most = max(1.0, n_a * (100 - percent) / percent / RANGES), len(own) - spare
     mine, lists, names = int(len(own) // step), [], []
     for other in range(int(max(far, len(own) - most) // step), int((len(own) + most) // step) + 1):
         values = first(max(far, other * step)).view(np.uint64)
         lists.append(mix(values ^ mix(np.uint64(mine << 32 | other))))
         names.append(mix(values ^ mix(np.uint64(other << 32 | mine))))
-    return signed(np.concatenate(lists)), signed(np.concatenate(names)), first(0)
+    return signed(np.concatenate(lists)), signed(np.concatenate(names))
 
 
 def _labelled(rows: DataFrame, component: DataFrame, key: str) -> DataFrame:
@@ -291,12 +291,6 @@ def _linked_by_differences(compared: DataFrame, component: DataFrame, percent: i
         return rows.select("a", "b", "component", F.explode(lists).alias("value"))
 
     far, linked = members.where("NOT linked"), members.where("linked")
-    same_list = (F.col("x.a") == F.col("y.a")) & (F.col("x.value") == F.col("y.value")) & (F.col("x.component") != F.col("y.component"))
-    pairs = [
-        listed(far, "to_far").alias("x").join(listed(far, "from_far").alias("y"), same_list & (F.col("x.b") < F.col("y.b"))),
-        listed(far, "to_linked").alias("x").join(listed(linked, "to_far").alias("y"), same_list),
-    ]
-    met = pairs[0].union(pairs[1]).select(F.col("x.a").alias("a"), F.col("x.b").alias("left"), F.col("y.b").alias("right")).distinct()
     both = (
         F.col("x.n_a")
         - F.size("x.missing")
@@ -305,11 +299,18 @@ def _linked_by_differences(compared: DataFrame, component: DataFrame, percent: i
         + F.size(F.array_intersect("x.extra", "y.extra"))
     )
     total = 2 * F.col("x.n_a") - F.size("x.missing") - F.size("y.missing") + F.size("x.extra") + F.size("y.extra")
-    differences = members.select("a", "b", "n_a", "missing", "extra")
-    for side, own in (("x", "left"), ("y", "right")):
-        met = met.alias("m") if side == "x" else met
-        met = met.join(differences.alias(side), (F.col("m.a") == F.col(f"{side}.a")) & (F.col(f"m.{own}") == F.col(f"{side}.b")))
-    return met.where(100 * both >= percent * (total - both)).select(F.col("m.left").alias("a"), F.col("m.right").alias("b")).distinct()
+    similar = 100 * both >= percent * (total - both)
+    apart = (F.col("x.a") == F.col("y.a")) & (F.col("x.component") != F.col("y.component"))
+    ends = F.col("x.b").alias("a"), F.col("y.b").alias("b")
+    # Near copies of the leader have few differences, so there are few members that they don't already reach.
+    to_linked = far.alias("x").join(linked.alias("y"), apart & similar).select(*ends)
+
+    same_list = apart & (F.col("x.value") == F.col("y.value")) & (F.col("x.b") < F.col("y.b"))
+    met = listed(far, "to_far").alias("x").join(listed(far, "from_far").alias("y"), same_list).select("x.a", F.col("x.b").alias("left"), F.col("y.b").alias("right"))
+    differences = far.select("a", "b", "n_a", "missing", "extra")
+    met = met.distinct().alias("m").join(differences.alias("x"), (F.col("m.a") == F.col("x.a")) & (F.col("m.left") == F.col("x.b")))
+    met = met.join(differences.alias("y"), (F.col("m.a") == F.col("y.a")) & (F.col("m.right") == F.col("y.b")))
+    return met.where(similar).select(*ends).union(to_linked).distinct()
 
 
 def _remaining_pairs(postings: DataFrame, classes: DataFrame, compared: DataFrame, component: DataFrame, percent: int) -> DataFrame:
