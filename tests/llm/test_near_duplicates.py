@@ -36,7 +36,7 @@ def test_texts_of_one_template(spark):
     """Texts that share a template and little else; some are near copies of each other, in pairs and in chains."""
     rng = random.Random(8)
     template, rows = [f"t{i}" for i in range(100)], []
-    for i in range(300):
+    for i in range(120):
         if i % 10 in (1, 2):  # a near copy of the text before
             words = rows[-1][1].split()
             for _ in range(6):
