@@ -16,14 +16,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinmart.functions import name_or_unknown, parse_utc_timestamp
+from clinmart.functions import batch_day, name_or_unknown, parse_utc_timestamp
 from clinmart.operators.quality import QualityGateError, enforce_null_limits
 from clinmart.plans import (
     advanced,
     analytics,
     bronze,
     care,
+    catalogue,
     checks,
+    encounters,
     history,
     incremental,
     model,
@@ -273,6 +275,37 @@ def load_gated_vitals(spark: SparkSession, root: str, schema: str) -> None:
     _store(spark, schema, "silver_vitals", "silver", lay.bronze_vitals, lay.silver_vitals)
 
 
+def gated_vitals_load(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """Load the vitals batches that don't miss too many systolic pressures; returns the decision on every batch.
+
+    In ``schema``, ``silver_vitals`` gets the admitted batches and ``held_vitals`` the delivered rows
+    of the others. ``vitals_decisions`` is stored before any of them is loaded or held back, and
+    ``vitals_batches`` adds what each batch brought to silver.
+    """
+    schema = schema or new_schema(spark, "gated_batches")
+    lay = layers(spark, root)
+    vitals, day = lay.feed("patient_vitals"), batch_day("source_file")
+    decisions = _store(spark, schema, "vitals_decisions", "silver", vitals, checks.vitals_batches(vitals))
+
+    def of_batches(rows: DataFrame, which: str) -> DataFrame:
+        # One row per calendar day.
+        days = F.broadcast(decisions.where(which).select("batch_day"))
+        return rows.join(days, day == days.batch_day, "left_semi")
+
+    _store(spark, schema, "held_vitals", "silver", vitals, of_batches(vitals, "NOT admitted"))
+    admitted = of_batches(lay.bronze_vitals, "admitted")
+    stored_rows = _store(spark, schema, "silver_vitals", "silver", admitted, silver.silver_vitals(admitted))
+    loaded = stored_rows.groupBy(day.alias("batch_day")).agg(F.count("*").alias("silver_rows"))
+    batches = decisions.join(loaded, "batch_day", "left").fillna(0, "silver_rows")
+    return _store(spark, schema, "vitals_batches", "silver", decisions, batches)
+
+
+def catalogue_feeds(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """Store and return a catalogue of all columns of the five feeds."""
+    feeds = _feeds(spark, root)
+    return _store(spark, schema, "feed_catalogue", "bronze", feeds["hospital_info"], catalogue.catalogue_feeds(feeds))
+
+
 def null_rate_gate(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """Run :func:`load_gated_vitals` and return its stored report, which also tells of a load that was held back."""
     schema = schema or new_schema(spark, "gated_vitals")
@@ -431,6 +464,9 @@ def audit_tables(spark: SparkSession, root: str, schema: str | None = None) -> D
 # Landing ------------------------------------------------------------------
 
 
+UPLOADS = {"patient_demographics": csv_landing.DEMOGRAPHICS_COLUMNS, "hospital_info": csv_landing.HOSPITAL_COLUMNS}
+
+
 def land_csv(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Store the uploaded demographics and hospital CSV lines as tables under ``folder``; returns the demographics.
 
@@ -439,12 +475,27 @@ def land_csv(spark: SparkSession, root: str, folder: str | None = None) -> DataF
     """
     folder = folder or new_work_dir(spark, "uploads")
     lines = layers(spark, root).feed("landing_csv")
-    uploads = {"patient_demographics": csv_landing.DEMOGRAPHICS_COLUMNS, "hospital_info": csv_landing.HOSPITAL_COLUMNS}
-    for table, columns in uploads.items():
+    for table, columns in UPLOADS.items():
         csv_landing.write_landed(*csv_landing.land_csv_lines(lines, columns, f"/{table}/"), folder, table)
     return spark.read.parquet(f"{folder}/patient_demographics")
 
 
+def load_uploads(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """Load the uploaded CSV files into one typed table per feed; returns what became of each file's lines.
+
+    Lines with another number of fields than their header go to ``<feed>_quarantine``.
+    """
+    schema = schema or new_schema(spark, "typed_uploads")
+    lines = layers(spark, root).feed("landing_csv")
+    reports = []
+    for feed, columns in UPLOADS.items():
+        landed, quarantined = csv_landing.land_csv_lines(lines, columns, f"/{feed}/")
+        rows = _store(spark, schema, feed, "bronze", lines, csv_landing.type_landed(landed, columns))
+        held = _store(spark, schema, f"{feed}_quarantine", "bronze", lines, quarantined)
+        reports.append(csv_landing.upload_report(lines, feed, rows, held))
+    return _store(spark, schema, "uploads", "bronze", lines, reduce(DataFrame.unionByName, reports))
+
+
 # Streaming ----------------------------------------------------------------
 
 
@@ -510,6 +561,20 @@ def stream_risk_escalations(spark: SparkSession, root: str, schema: str | None =
     return _store(spark, schema, "risk_escalations", "gold", totals, found)
 
 
+def stream_infection_warnings(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """Store and return the days on which a patient's blood count and heart rate both point to an infection."""
+    schema = schema or new_schema(spark, "stream_infections")
+    lab = streaming.read_stream(spark, root, "lab_results.parquet")
+    found = {
+        "suspicious_tests": (lab, streaming.suspicious_tests),
+        "suspicious_readings": (_cleaned_vitals_stream(spark, root), streaming.suspicious_readings),
+    }
+    for table, (stream, summary) in found.items():
+        streaming.stream_to_table(stream, schema, table, stored.folder_of(spark, schema, f"{table}_checkpoint"), summary)
+    tests, readings = (spark.table(f"{schema}.{table}") for table in found)
+    return _store(spark, schema, "infection_warnings", "gold", tests, streaming.infection_warnings(tests, readings))
+
+
 # Care ---------------------------------------------------------------------
 
 
@@ -534,6 +599,32 @@ def deidentified_patients(spark: SparkSession, root: str, schema: str | None = N
     return _store(spark, schema, "deidentified_patients", "gold", lay.dim_patient, rows)
 
 
+# Encounters ---------------------------------------------------------------
+
+
+def encounter_cube(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """Store and return encounter totals for every combination of month, hospital, diagnosis and city."""
+    lay = layers(spark, root)
+    return _store(spark, schema, "encounter_cube", "gold", lay.silver_diagnosis, encounters.encounter_cube(lay.silver_diagnosis, lay.dim_patient))
+
+
+def fact_encounters(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """Store and return every encounter with its facility's id and load at the time."""
+    lay = layers(spark, root)
+    ids = advanced.hospital_key_lookup(lay.silver_diagnosis, _facilities(lay))
+    rows = encounters.fact_encounters(lay.silver_diagnosis, lay.feed("hospital_info"), ids)
+    return _store(spark, schema, "fact_encounters", "gold", lay.silver_diagnosis, rows)
+
+
+def billing_review(spark: SparkSession, root: str) -> DataFrame:
+    return encounters.billing_review(layers(spark, root).silver_diagnosis)
+
+
+def risk_adjusted_readmissions(spark: SparkSession, root: str) -> DataFrame:
+    lay = layers(spark, root)
+    return encounters.risk_adjusted_readmissions(lay.feed("patient_outcomes"), lay.silver_diagnosis, lay.dim_patient)
+
+
 # Approximate, graph, model and lookup jobs --------------------------------
 
 
@@ -558,6 +649,15 @@ def readmission_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return model.readmission_risk_model(lay.fact, lay.dim_patient, lay.feed("patient_outcomes"))
 
 
+def _facilities(lay: Layers) -> DataFrame:
+    """Name, id and time of every delivered facility report."""
+    return lay.feed("hospital_info").select(
+        name_or_unknown("hospital_name").alias("hospital_name"),
+        F.upper(F.trim("hospital_id")).alias("hospital_id"),
+        parse_utc_timestamp("record_date").alias("_reported"),
+    )
+
+
 def hospital_key_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned hospital names of the diagnosis, lab and vitals feeds resolved to facility ids."""
     lay = layers(spark, root)
@@ -566,12 +666,7 @@ def hospital_key_lookup(spark: SparkSession, root: str) -> DataFrame:
         .unionByName(lay.silver_lab.select("hospital_name"))
         .unionByName(lay.silver_vitals.select("hospital_name"))
     )
-    facilities = lay.feed("hospital_info").select(
-        name_or_unknown("hospital_name").alias("hospital_name"),
-        F.upper(F.trim("hospital_id")).alias("hospital_id"),
-        parse_utc_timestamp("record_date").alias("_reported"),
-    )
-    return advanced.hospital_key_lookup(names, facilities)
+    return advanced.hospital_key_lookup(names, _facilities(lay))
 
 
 def vitals_anomaly_zscore(spark: SparkSession, root: str) -> DataFrame:

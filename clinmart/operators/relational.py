@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,3 +148,21 @@ def latest_by_key(df: DataFrame, keys: str | Sequence[str], order_by: str = "upd
     if order_by not in df.columns:
         return dedup_by_key(df, keys)
     return first_per_key(df, keys, order=[(order_by, False, True)])
+
+
+def median_by_key(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Exact median of the non-NULL values per key, as ``key, median``; NULL keys are left out.
+
+    Approximate percentiles enclose the middle first. Only the values between them are put in
+    order, so no task sorts all values of a frequent key. An even number of values gives the
+    mean of the middle two.
+    """
+    counts = df.where(F.col(key).isNotNull() & F.col(value).isNotNull()).groupBy(key, value).agg(F.count("*").alias("_n"))
+    # The percentiles are at most a ten-thousandth of the rows off.
+    near = df.groupBy(key).agg(F.count(value).alias("_all"), F.percentile_approx(value, [0.495, 0.505], 10000).alias("_near"))
+    low, high = F.col("_near")[0], F.col("_near")[1]
+    middle = counts.join(near, key).where(F.col(value) <= high)
+    middle = middle.groupBy(key, "_all", F.greatest(value, low).alias("_value")).agg(F.sum("_n").alias("_n"))
+    up_to = 2 * F.sum("_n").over(Window.partitionBy(key).orderBy("_value"))
+    ends = [F.min(F.when(c, F.col("_value"))) for c in (F.col("_up_to") >= F.col("_all"), F.col("_up_to") > F.col("_all"))]
+    return middle.withColumn("_up_to", up_to).groupBy(key).agg(((ends[0] + ends[1]) / 2).alias("median"))

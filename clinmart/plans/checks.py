@@ -73,6 +73,13 @@ def vitals_null_rate_report(vitals: DataFrame, limits: Mapping[str, NullLimit] =
     return quality.null_rate_report(vitals, limits)
 
 
+def vitals_batches(vitals: DataFrame, limit: float = VITALS_NULL_LIMITS["blood_pressure_sys"].max_rate) -> DataFrame:
+    """Rows and share of missing systolic pressures per batch day, and whether the batch may be loaded."""
+    rate = F.count_if(F.col("blood_pressure_sys").isNull()) / F.count("*")
+    batches = vitals.groupBy(batch_day("source_file").alias("batch_day")).agg(F.count("*").alias("landed_rows"), rate.alias("null_sys_rate"))
+    return batches.withColumn("admitted", F.col("null_sys_rate") <= limit)
+
+
 def duplicate_rate_gate(feeds: Mapping[str, DataFrame], max_rate: float = DUPLICATE_RATE_LIMIT) -> DataFrame:
     """Exact duplicate share and repeated patient keys per feed against ``max_rate``."""
     return _union(

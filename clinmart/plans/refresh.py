@@ -261,6 +261,37 @@ def run_refresh(spark: SparkSession, feeds: Mapping[str, DataFrame], schema: str
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def refresh_available(spark: SparkSession, feeds: Mapping[str, DataFrame], schema: str, at: dt.datetime) -> DataFrame:
+    """Build every table that can be built from the five feeds, although some feeds may be unusable.
+
+    Tables that fail, and those that need them, stay as they were; the run log tells why. A later run
+    with the same time builds only what is missing. Returns ``table_name``, ``status`` (success,
+    failed or skipped) and ``row_count`` per table; NULL rows if a table was never built.
+    """
+    at = _utc(at)
+    run = _Run(spark, schema, feeds, at, {}, run_history(spark, schema)[1].get(run_key(at), {}))
+    status = dict.fromkeys(run.loads, "success")
+
+    def attempt(spec: TableSpec) -> None:
+        missing = [name for name in spec.inputs if name not in FEEDS and name not in run.loads]
+        if missing:
+            status[spec.name] = "skipped"
+            run.log(spec, utc_now(), None, (None, None), "SKIPPED", f"not refreshed: {', '.join(missing)}", None)
+            return
+        try:
+            run.build(spec)
+            status[spec.name] = "success"
+        except Exception:  # build has logged it
+            status[spec.name] = "failed"
+
+    for wave in _waves():
+        with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+            list(pool.map(attempt, [spec for spec in wave if spec.name not in run.loads]))
+    tables = {name: f"{schema}.{name}" for name in TABLE_NAMES}
+    rows = [(name, status[name], spark.table(t).count() if spark.catalog.tableExists(t) else None) for name, t in tables.items()]
+    return spark.createDataFrame(rows, "table_name string, status string, row_count bigint")
+
+
 def roll_back(spark: SparkSession, schema: str, at: dt.datetime) -> DataFrame:
     """Put all tables back to what they were before the run that made them what they are.
 

@@ -10,10 +10,13 @@ differs from the header are kept apart for review instead of being dropped.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinmart.functions import is_number_text, to_measure
+
 # Source columns of the two uploaded feeds, in delivery order.
 DEMOGRAPHICS_COLUMNS = (
     "patient_id",
@@ -109,3 +112,26 @@ def write_landed(landed: DataFrame, quarantined: DataFrame, folder: str, table:
     """Store landed rows and quarantined lines as Parquet tables under ``folder``."""
     landed.write.parquet(f"{folder}/{table}")
     quarantined.write.parquet(f"{folder}/{table}_quarantine")
+
+
+def type_landed(landed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Landed rows with the measures (all but the first five columns) as DOUBLE.
+
+    Empty fields become NULL. So do other values that aren't numbers; ``unreadable_numbers`` counts those of a row.
+    """
+    measures = columns[5:]
+    unreadable = [F.coalesce((F.col(c) != "") & ~is_number_text(c), F.lit(False)).cast("int") for c in measures]
+    return landed.select(
+        *columns[:5], *[to_measure(c).alias(c) for c in measures], "source_file", "line_no", reduce(Column.__add__, unreadable).alias("unreadable_numbers")
+    )
+
+
+def upload_report(lines: DataFrame, feed: str, rows: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """What became of the data lines of each uploaded file of a feed."""
+    files = lines.where(F.col("source_file").contains(f"/{feed}/")).groupBy("source_file").agg(
+        F.count_if(F.col("line_no") > 1).alias("data_lines"), F.count_if((F.col("line_no") > 1) & (clean_line("line") == "")).alias("blank")
+    )
+    landed = rows.groupBy("source_file").agg(F.count("*").alias("landed"), F.sum("unreadable_numbers").alias("unreadable_numbers"))
+    held = quarantined.groupBy("source_file").agg(F.count("*").alias("quarantined"))
+    counts = files.join(landed, "source_file", "left").join(held, "source_file", "left").fillna(0)
+    return counts.select("source_file", F.lit(feed).alias("feed"), "data_lines", "landed", "blank", "quarantined", "unreadable_numbers")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clinmart.functions import fix_sign, name_or_unknown, to_id
+from clinmart.functions import fix_sign, name_or_unknown, text_day, to_id
 from clinmart.functions.temporal import utc_wall_time_to_instant
 from clinmart.operators.relational import require_not_null
 from clinmart.plans.analytics import SCALED_RISK_POINTS, scaled_points
@@ -164,6 +164,41 @@ def risk_escalations(totals: DataFrame, dim_patient: DataFrame, threshold: int =
     return scored.where((F.col("score") >= threshold) & (F.coalesce("previous_score", F.lit(-1)) < threshold))
 
 
+# White blood counts outside these limits, and heart rates above this one, may come from an infection.
+NORMAL_WBC = (4.0, 12.0)
+NORMAL_HEART_RATE = 90.0
+INFECTION_DAYS = 2
+
+
+def suspicious_tests(stream: DataFrame, normal: tuple[float, float] = NORMAL_WBC) -> DataFrame:
+    """When the first lab test with a white blood count outside ``normal`` landed, per patient and day."""
+    found = (F.col("wbc_count") < normal[0]) | ((F.col("wbc_count") > normal[1]) & ~F.isnan("wbc_count"))
+    return _first_landed(stream.withColumn("patient_id", to_id("patient_id")).where(found))
+
+
+def suspicious_readings(cleaned: DataFrame, normal: float = NORMAL_HEART_RATE) -> DataFrame:
+    """When the first reading with a heart rate above ``normal`` landed, per patient and day."""
+    return _first_landed(cleaned.where((F.col("heart_rate") > normal) & ~F.isnan("heart_rate")))
+
+
+def _first_landed(rows: DataFrame) -> DataFrame:
+    dated = rows.withColumn("day", text_day("record_date")).where("patient_id IS NOT NULL AND day IS NOT NULL")
+    return dated.groupBy("patient_id", "day").agg(F.min("landed_at").alias("landed_at"))
+
+
+def infection_warnings(tests: DataFrame, readings: DataFrame, days: int = INFECTION_DAYS) -> DataFrame:
+    """Days with a suspicious test and a suspicious reading at most ``days`` apart, and when both had first landed.
+
+    The inputs are the days found in all micro-batches, where a day can occur more than once.
+    """
+    first = F.min("landed_at")
+    tested = tests.groupBy("patient_id", F.col("day").alias("test_day")).agg(first.alias("tested_at"))
+    near = F.explode(F.sequence(F.date_sub("day", days), F.date_add("day", days)))
+    read = readings.groupBy("patient_id", "day").agg(first.alias("read_at")).select("patient_id", near.alias("test_day"), "read_at")
+    pairs = tested.join(read, ["patient_id", "test_day"])
+    return pairs.groupBy("patient_id", "test_day").agg(F.min(F.greatest("tested_at", "read_at")).alias("warned_at"))
+
+
 def run_available(stream_writer) -> StreamingQuery:
     """Process everything landed so far, then stop (a scheduled incremental run)."""
     query = stream_writer.trigger(availableNow=True).start()
