@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinmart.llm.jobs import text_probabilities
-from clinmart.llm.language_model import score_texts
+from clinmart.llm.language_model import _Sizes, score_texts
 from tests.llm.corpus import SCHEMA, documents, words_of
 
 
@@ -25,9 +25,21 @@ def test_base_score_equals_plain_counts(spark):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
-def test_held_out_texts_are_likelier_than_by_word_shares(spark):
-    rows = text_probabilities(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).where("held_out").collect()
-    assert sum(r.score for r in rows) > 0.98 * sum(r.base_score for r in rows)
+def test_model_gains_more_on_held_out_texts_from_a_larger_corpus(spark):
+    gains = []
+    for scale in ("sf0.001", "sf0.01", "sf0.1"):
+        scored = text_probabilities(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale)).where("held_out")
+        score, base, tokens = scored.agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+        assert scale == "sf0.001" or score > 0.98 * base  # 200 texts are too few to learn from
+        gains.append((score - base) / tokens)
+    assert gains == sorted(gains)
+
+
+def test_sizes_grow_with_the_vocabulary():
+    sizes = [_Sizes.of(10**n) for n in range(13)]
+    assert all(a.groups < b.groups and a.pairs < b.pairs for a, b in zip(sizes, sizes[1:]))
+    billion = sizes[9]
+    assert 4 * billion.width * (billion.class_rows + billion.groups * (billion.symbols + 1)) < 3e8
 
 
 def test_odd_rows(spark):
