@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinmart.session import new_work_dir
+
 # Fact measures used as features; each is the patient's all-time mean.
 FACT_FEATURES = (
     "heart_rate",
@@ -98,5 +100,9 @@ def holdout_auc(model: PipelineModel, features: DataFrame) -> float:
 
 def readmission_risk_model(fact: DataFrame, dim_patient: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Train on non-held-out labelled patients and score every patient."""
-    features = patient_features(fact, dim_patient, outcomes)
+    spark = fact.sparkSession
+    # Every stage of the fit and the scoring read the features: stored once, they are computed once.
+    path = new_work_dir(spark, "readmission_features")
+    patient_features(fact, dim_patient, outcomes).write.parquet(path)
+    features = spark.read.parquet(path)
     return score(train(features), features)

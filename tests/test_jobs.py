@@ -121,6 +121,8 @@ def test_readmission_model_scores_everyone(spark, sf001):
     scores = jobs.readmission_risk_model(spark, sf001)
     assert scores.count() == jobs.layers(spark, sf001).dim_patient.count()
     assert scores.filter("probability < 0 OR probability > 1 OR probability IS NULL").count() == 0
+    # The feeds are read for the features alone, not again for the scores.
+    assert not any(f"{sf001}/" in file for file in scores.inputFiles())
 
 
 def test_readmission_model_tells_held_out_patients_apart(spark):
