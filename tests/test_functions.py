@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 from pyspark.sql import functions as F
 
@@ -84,3 +85,25 @@ def test_stable_mean_is_order_independent(spark):
     assert a.agg(stable_mean("x")).first()[0] == b.agg(stable_mean("x")).first()[0]
     nan = spark.createDataFrame([(1.0,), (float("nan"),), (None,)], "x double")
     assert math.isnan(nan.agg(stable_mean("x")).first()[0])
+
+
+def test_tidy_text_is_not_slowed_by_the_characters_it_deletes(spark):
+    # Hospital names made up for the test.
+    names = spark.range(400_000).select(F.concat(F.lit("Made Up General Hospital No "), "id").alias("name"))
+
+    def seconds(col):
+        runs = []
+        for _ in range(4):
+            start = time.monotonic()
+            names.select(col).write.format("noop").mode("overwrite").save()
+            runs.append(time.monotonic() - start)
+        return min(runs)
+
+    assert seconds(tidy_text("name")) < 3 * seconds(F.initcap(F.trim("name")))
+
+
+def test_tidy_text_keeps_letters_digits_and_spaces_only(spark):
+    # Every character up to 0x2FF, and one beyond 16 bits.
+    chars = [chr(i) for i in [*range(0x300), 0x1F600]]
+    kept = _one(spark, tidy_text, [f"A{c}b" for c in chars], "string")
+    assert [c for c, k in zip(chars, kept) if k != "Ab"] == [c for c in chars if c.isascii() and (c.isalnum() or c == " ")]
