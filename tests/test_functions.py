@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 import time
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from clinmart.functions import (
     bmi_band,
+    mean_of_parts,
+    mean_parts,
     name_or_unknown,
     normalize_gender,
     parse_utc_timestamp,
@@ -78,6 +81,34 @@ def test_weighted_score_counts_null_as_zero(spark):
     assert got == [0.0, 120.0]
 
 
+def test_mean_parts_hold_exact_sums(spark):
+    nan = float("nan")
+    groups = {
+        "short": [0.1, 0.2, None, -3.7], "mixed": [0.1, 1e-18, 2e6, 72.123456789], "long": [1 / 3, 2 / 3], "none": [None],
+        "nan": [nan, 1.5], "large": [6e19, 6e19], "infinite": [float("inf"), 1.0],
+    }
+    rows = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "k string, v double")
+    means = rows.groupBy("k").agg(mean_parts("v").alias("v"), stable_mean("v").alias("mean"))
+    got = {r.k: r for r in means.select("k", "v", "mean", mean_of_parts("v").alias("of_parts")).collect()}
+    assert all(str(r.mean) == str(r.of_parts) for r in got.values())
+    for k in ("short", "mixed", "long"):
+        assert got[k].v.exact == sum(Decimal(repr(v)) for v in groups[k] if v is not None)
+
+
+def test_mean_parts_take_half_the_time_of_a_decimal_sum(spark):
+    rows = spark.range(0, 3_000_000, 1, 2).select((F.col("id") % 3000 / 10).alias("v"))
+
+    def seconds(agg):
+        runs = []
+        for _ in range(3):
+            start = time.monotonic()
+            rows.agg(agg).collect()
+            runs.append(time.monotonic() - start)
+        return min(runs)
+
+    assert 2 * seconds(mean_parts("v")) < seconds(F.sum(F.col("v").cast("decimal(38,18)")))
+
+
 def test_stable_mean_is_order_independent(spark):
     values = [68.4, 68.5, 68.5, 68.5, 68.4, 68.55]
     a = spark.createDataFrame([(v,) for v in values], "x double").repartition(3)
