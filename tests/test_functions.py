@@ -42,6 +42,11 @@ def test_to_id(spark):
     assert got == [12, 12, 12, 12, None, None, None, None, None, None]
 
 
+def test_to_id_matches_one_pattern_per_value(spark):
+    text = str(to_id("v")).lower()
+    assert text.count("regexp_extract") == 1 and "rlike" not in text
+
+
 def test_to_measure(spark):
     got = _one(spark, to_measure, [" 140 ", "1.46e+02", "n/a", "pending", "<5", "", None, "NaN"], "string")
     assert got[:7] == [140.0, 146.0, None, None, None, None, None]
